@@ -31,6 +31,12 @@ def is_valid(rating=None, timestamp=None):
     return rating.between(1, 5) & timestamp.isNotNull()
 
 
+def in_range(rating=None):
+    """A star value 1 to 5 (the timestamp is not checked)."""
+    rating = F.col("rating") if rating is None else rating
+    return rating.between(1, 5)
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """One valid row per (user, movie): the latest, ties broken by the higher rating."""
     valid = ratings.filter(is_valid())
@@ -84,7 +90,7 @@ def user_rating_profile(ratings: DataFrame) -> DataFrame:
     The distinct-movie count is computed in two hash-aggregate steps (by user and movie, then
     by user), so a very active user never holds a set of movies in memory.
     """
-    valid = is_valid()
+    valid = in_range()
     per_pair = ratings.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(valid, 1)).alias("valid_rows"),
@@ -105,7 +111,7 @@ def user_rating_profile(ratings: DataFrame) -> DataFrame:
 
 def movie_monthly_ratings(ratings: DataFrame) -> DataFrame:
     """Per movie and UTC calendar month of the rating time: rows, valid rows, mean valid rating."""
-    valid = is_valid()
+    valid = in_range()
     return (ratings.filter(F.col("timestamp").isNotNull())
             .groupBy("movie_id", utc_month(F.col("timestamp")).alias("month"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
@@ -272,3 +278,5 @@ GROUP BY user_id, movie_id
 RATED_MOVIES_WITH_TITLES_SQL = RATED_MOVIES_WITH_TITLES_SQL.format(titles=MOVIE_TITLES_SQL)
 TOP_RATED_MOVIES_MIN_COUNT_SQL = TOP_RATED_MOVIES_MIN_COUNT_SQL.format(titles=MOVIE_TITLES_SQL)
 RATINGS_QUARANTINE_SQL = RATINGS_QUARANTINE_SQL.format(titles=MOVIE_TITLES_SQL)
+
+RATINGS_AS_IS_SQL = "SELECT user_id, movie_id, rating, timestamp FROM ratings"

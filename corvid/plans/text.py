@@ -83,7 +83,7 @@ TOP_WORDS_RAW_SQL = """
 WITH pieces AS (
   SELECT value, string_split_regex(value, '[^A-Za-z0-9_]+') AS p FROM book_lines),
 t AS (
-  SELECT lower(unnest(list_filter(p, (x, i) -> x <> '' OR
+  SELECT lower(unnest(list_filter(p, lambda x, i: x <> '' OR
          (i = 1 AND (value = '' OR regexp_matches(value, '[A-Za-z0-9_]')))))) AS word
   FROM pieces)
 SELECT word, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, word) AS rank
@@ -92,7 +92,7 @@ FROM t GROUP BY word
 
 RESULT_DIFF_SQL = """
 WITH t AS (
-  SELECT lower(unnest(list_filter(string_split_regex(value, '[^A-Za-z0-9_]+'), (x, i) -> x = '' AND
+  SELECT lower(unnest(list_filter(string_split_regex(value, '[^A-Za-z0-9_]+'), lambda x, i: x = '' AND
          i = 1 AND (value = '' OR regexp_matches(value, '[A-Za-z0-9_]'))))) AS word FROM book_lines)
 SELECT 'left_only' AS side, word, count(*) AS count FROM t GROUP BY word
 """
