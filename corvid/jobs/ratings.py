@@ -95,7 +95,8 @@ def ratings_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def latest_ratings_table(spark: SparkSession, path: str) -> LatestRowTable:
-    return LatestRowTable(spark, path, plan.KEYS, ["timestamp", "rating"], LATEST_SCHEMA)
+    return LatestRowTable(spark, path, plan.KEYS, ["timestamp", "rating"], LATEST_SCHEMA,
+                          low_bits={"rating": 3})
 
 
 def merge_rating_batch(store: LatestRowTable, batch: DataFrame, batch_id: str) -> bool:

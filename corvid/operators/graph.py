@@ -90,14 +90,18 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
     return labels.withColumnRenamed("label", "component")
 
 
-def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: float = 1e-13,
-             max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: float = 1e-12,
+             max_iter: int = 1000, block: int = 10) -> DataFrame:
     """``(id, pagerank)`` over directed links, repeats counted once, self-links dropped.
 
-    Solves ``PR(v) = (1 - d) / N + d * (sum over in-links u->v of PR(u) / outdeg(u)
-    + sum over nodes w without out-links of PR(w) / N)`` by power iteration until the L1 change
-    of a round is below ``tol``. Nodes are all ids of either column. The link table is kept
-    partitioned by source, so each round shuffles only the per-target contributions.
+    The scores solve ``PR(v) = (1 - d) / N + d * (sum over in-links u->v of PR(u) / outdeg(u)
+    + sum over nodes w without out-links of PR(w) / N)``. Since the mass of nodes without
+    out-links is spread evenly, like the teleport term, the solution is proportional to that of
+    ``x = (1 - d) / N + d * M x`` with that mass simply dropped; so rounds need no global sum
+    and run as lazily chained join-and-aggregate steps. Every ``block`` rounds the vector is
+    checkpointed (cutting lineage, so a lost executor recomputes at most one block) and the L1
+    change of the last round, relative to the vector's total, is compared with ``tol``. The
+    result is the vector divided by its total.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -106,31 +110,37 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: f
     nodes = (edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
              .distinct())
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
-    weighted = (links.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_deg"))
-                                                   .alias("w")).checkpoint(eager=True))
+    # Each node also gets a weight-0 row to itself that carries its previous score, so a round
+    # reads the vector once, every node stays present, and the plan grows linearly.
+    weighted = (links.join(out_deg, "src")
+                .select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w"), F.lit(False).alias("self"))
+                .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"),
+                                          F.lit(0.0).alias("w"), F.lit(True).alias("self")))
+                .checkpoint(eager=True))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id long, pagerank double")
-    state = (nodes.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("has_out")),
-                        "id", "left")
-             .select("id", F.lit(1.0 / n).alias("rank"),
-                     F.col("has_out").isNull().alias("dangling")).checkpoint(eager=True))
-    dangling_mass = state.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        contrib = (weighted.join(state.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        new = (state.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
-                                                              + F.lit(dangling_mass / n))).alias("rank"),
-                       "dangling", F.col("rank").alias("prev")).checkpoint(eager=True))
-        delta, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("prev"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
-        state = new.drop("prev")
-        if delta < tol:
+    state = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    total = 1.0
+    done = 0
+    while done < max_iter:
+        for _ in range(min(block, max_iter - done)):
+            joined = weighted.join(state.select(F.col("id").alias("src"), "rank"), "src")
+            sums = joined.groupBy("dst").agg(
+                F.sum(F.when(~F.col("self"), F.col("rank") * F.col("w"))).alias("c"),
+                F.max(F.when(F.col("self"), F.col("rank"))).alias("prev"))
+            step = sums.select(F.col("dst").alias("id"),
+                               (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+                               "prev")
+            state = step.drop("prev")
+            done += 1
+        stepped = step.checkpoint(eager=True)
+        delta, total = stepped.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))), F.sum("rank")).first()
+        state = stepped.drop("prev")
+        if delta <= tol * total:
             break
-    return state.select("id", F.col("rank").alias("pagerank"))
+    return state.select("id", (F.col("rank") / F.lit(total)).alias("pagerank"))
 
 
 def common_neighbour_counts(links: DataFrame) -> DataFrame:

@@ -25,12 +25,16 @@ _COMMITS = T.StructType([T.StructField("version", T.LongType()),
 
 
 class LatestRowTable:
-    """Rows of ``schema``, one per ``keys``: the greatest in ``order`` among all merged rows."""
+    """Rows of ``schema``, one per ``keys``: the greatest in ``order`` among all merged rows.
+
+    ``low_bits`` is passed to ``latest_per_key`` to aggregate with a packed order key.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
-                 schema: T.StructType):
+                 schema: T.StructType, low_bits: dict[str, int] | None = None):
         self.spark, self.path = spark, path.rstrip("/")
         self.keys, self.order, self.schema = list(keys), list(order), schema
+        self.low_bits = low_bits
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -62,7 +66,7 @@ class LatestRowTable:
         rows = batch.select(*self.schema.fieldNames())
         if current_version is not None:
             rows = self.read().unionByName(rows)
-        merged = latest_per_key(rows, self.keys, self.order).select(*self.schema.fieldNames())
+        merged = latest_per_key(rows, self.keys, self.order, self.low_bits).select(*self.schema.fieldNames())
         new_version = 0 if current_version is None else current_version + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/v={new_version}")
         (self.spark.createDataFrame([(new_version, batch_id)], _COMMITS).coalesce(1)

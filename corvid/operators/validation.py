@@ -1,16 +1,18 @@
 """Row validation with a status per row, and the split into clean and quarantined output.
 
 Checks are ordered; a row's status is the name of the first check it fails, or ``ok``.
-Exact repeats are marked by numbering the copies of each distinct row: every copy after the
-first is a ``duplicate``. The numbering window is keyed by the whole row, so a repeated row's
-copies meet in one task but distinct rows spread over all tasks.
+Exact repeats are found by aggregating identical rows into one row with a count (a hash
+aggregate whose map-side step already merges the copies held by each task) and generating the
+copies back: the first copy keeps its status, later copies become ``duplicate`` unless they
+fail a check. Groups with more than ``COPY_CHUNK`` copies are cut into chunks that are spread
+over tasks, so a row repeated millions of times does not load a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OK = "ok"
@@ -25,15 +27,30 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     return out
 
 
+COPY_CHUNK = 1_000_000
+
+
 def tag_rows(df: DataFrame, checks: Sequence[tuple[str, Column]], status: str = "status",
-             flag_duplicates: bool = True) -> DataFrame:
+             flag_duplicates: bool = True, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """Append ``status``: the first failed check, ``duplicate`` for later copies, else ``ok``."""
     failure = first_failure(checks)
     if not flag_duplicates:
         return df.withColumn(status, F.coalesce(failure, F.lit(OK)))
-    copy_no = F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(1)))
-    return df.withColumn(status, F.coalesce(
-        failure, F.when(copy_no > 1, F.lit(DUPLICATE)), F.lit(OK)))
+    cols = df.columns
+    groups = (df.withColumn("_fail", failure).groupBy(*cols, "_fail")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    small = (groups.filter(F.col("_n") <= copy_chunk)
+             .withColumn("_lo", F.lit(1).cast("long")).withColumn("_hi", F.col("_n")))
+    chunk_no = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / copy_chunk).cast("long")))
+    big = (groups.filter(F.col("_n") > copy_chunk).select("*", chunk_no.alias("_c"))
+           .repartition("_c", *cols)
+           .withColumn("_lo", F.col("_c") * copy_chunk + 1)
+           .withColumn("_hi", F.least(F.col("_n"), (F.col("_c") + 1) * copy_chunk))
+           .drop("_c"))
+    copies = small.unionByName(big).select(
+        *cols, "_fail", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_copy"))
+    return copies.select(*cols, F.coalesce(
+        F.col("_fail"), F.when(F.col("_copy") == 1, F.lit(OK)), F.lit(DUPLICATE)).alias(status))
 
 
 def write_split(spark: SparkSession, tagged: DataFrame, clean_path: str, quarantine_path: str,

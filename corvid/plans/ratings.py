@@ -39,8 +39,8 @@ def in_range(rating=None):
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """One valid row per (user, movie): the latest, ties broken by the higher rating."""
-    valid = ratings.filter(is_valid())
-    return latest_per_key(valid, KEYS, ["timestamp", "rating"])
+    valid = ratings.filter(is_valid()).select(*KEYS, "timestamp", "rating")
+    return latest_per_key(valid, KEYS, ["timestamp", "rating"], low_bits={"rating": 3})
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
