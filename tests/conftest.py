@@ -17,7 +17,8 @@ def data_root() -> str:
 def spark():
     session = build_session(
         "corvid-tests", master="local[*]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="corvid-test-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corvid-test-ckpt-"))
@@ -38,3 +39,8 @@ def odd():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="corvid-test-")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir():
+    return data_root()
