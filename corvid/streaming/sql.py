@@ -9,11 +9,12 @@ FROM ratings WHERE timestamp IS NOT NULL GROUP BY ALL
 
 USER_SESSIONS_SQL = """
 WITH e AS (SELECT user_id, movie_id, timestamp,
-                  CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) < 1800
+                  CASE WHEN timestamp - max(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) < 1800
                        THEN 0 ELSE 1 END AS new_session
            FROM ratings WHERE timestamp IS NOT NULL),
 s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY timestamp
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+                                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
       FROM e)
 SELECT user_id, make_timestamp(min(timestamp) * 1000000) AS session_start,
        make_timestamp((max(timestamp) + 1800) * 1000000) AS session_end,

@@ -65,7 +65,7 @@ def test_latest_upsert(spark, staged, tmp_path):
 def test_sessions(spark, staged, tmp_path):
     got, src = run_in_two_steps(spark, staged, tmp_path, "ratings", streams.stream_user_sessions)
     from corvid.jobs.common import table
-    from corvid.streaming.jobs import sessions_of
+    from corvid.plans.sessions import sessions_of
     events = table(spark, src, "ratings").filter("timestamp IS NOT NULL")
     same(got, sessions_of(events.select("user_id", "movie_id", "timestamp")))
 
