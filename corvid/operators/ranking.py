@@ -26,7 +26,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
     """Append a 1-based ``name`` column numbering the rows in ``order``.
 
     ``order`` should be a total order (end it with a unique key) so that ranks are repeatable.
-    The output rows come in rank order.
+    The output partitions hold consecutive ranks in order (the broadcast join streams the
+    checkpointed rows in place), so collecting the result yields rank order without a
+    second sort.
     """
     checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
@@ -38,7 +40,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     ranked = (tagged.join(F.broadcast(offsets), part == F.col("_part"))
               .withColumn(name, F.col("_offset") + local + F.lit(1)))
-    return ranked.drop("_row_id", "_part", "_offset").orderBy(name)
+    return ranked.drop("_row_id", "_part", "_offset")
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
