@@ -90,7 +90,7 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
     return labels.withColumnRenamed("label", "component")
 
 
-def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 1000, block: int = 10) -> DataFrame:
     """``(id, pagerank)`` over directed links, repeats counted once, self-links dropped.
 

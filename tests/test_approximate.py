@@ -3,7 +3,6 @@
 import math
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from corvid.jobs import ratings, spending, text, weather
