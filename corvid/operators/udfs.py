@@ -70,3 +70,29 @@ def _python_values(values: pd.Series) -> list:
         else:
             out.append(v)
     return out
+
+
+# Largest dictionary, in entries, that lookup_udf ships to executors.
+LOOKUP_UDF_MAX_ENTRIES = 1_000_000
+
+
+def lookup_udf(spark, mapping: dict, return_type: T.DataType | str,
+               max_entries: int = LOOKUP_UDF_MAX_ENTRIES) -> Callable[..., Column]:
+    """A column function mapping keys to values through a broadcast dictionary.
+
+    The dictionary is sent once per executor as a broadcast variable; keys without an entry
+    give null. Its size is checked against ``max_entries``, since every executor holds it in
+    memory. For large or distributed lookup tables, join with ``corvid.operators.joins.lookup``.
+    """
+    if len(mapping) > max_entries:
+        raise ValueError(f"lookup dictionary has {len(mapping)} entries, more than {max_entries}")
+    shared = spark.sparkContext.broadcast(dict(mapping))
+    rtype = T._parse_datatype_string(return_type) if isinstance(return_type, str) else return_type
+
+    @F.pandas_udf(rtype)
+    def find(keys: pd.Series) -> pd.Series:
+        table = shared.value
+        return pd.Series([None if k is None else table.get(k) for k in _python_values(keys)],
+                         index=keys.index, dtype="object")
+
+    return find
