@@ -1,12 +1,17 @@
 """A stored table holding the greatest row per key, merged batch by batch.
 
-Each merge writes a new version folder ``v=<n>`` and then appends a commit record
-``(version, batch_id)`` to ``_commits``; readers use the newest committed version, so a merge
-that stops half way leaves the table as it was. Keeping the greatest row per key is
-associative, commutative and idempotent, so the result does not depend on how the rows are cut
-into batches or in which order the batches come, and merging a batch again changes nothing. A
-batch id that is already committed is skipped, so a job resumed after a stop neither loses nor
-doubles a batch.
+Keeping the greatest row per key is associative, commutative and idempotent, so the table can
+be stored as a base plus deltas: a merge writes only the batch's best row per key as a new
+delta folder ``part=<n>``, and a reader takes the greatest row per key over the newest base and
+the deltas after it. Every ``compact_every`` merges the current rows are written as a new base.
+A merge therefore writes in proportion to its batch, not to the table.
+
+Each write is committed by appending a record ``(version, batch_id, kind)`` to ``_commits``
+after the data folder is complete; readers see only committed folders, so a merge that stops
+half way leaves the table as it was. A batch id that is already committed is skipped, so a job
+resumed after a stop neither loses nor doubles a batch, and since merging is idempotent even a
+batch merged again under a new id changes nothing. The result does not depend on how rows are
+cut into batches or on the order of the batches.
 """
 
 from __future__ import annotations
@@ -21,7 +26,9 @@ from pyspark.sql.utils import AnalysisException
 from corvid.operators.dedup import latest_per_key
 
 _COMMITS = T.StructType([T.StructField("version", T.LongType()),
-                         T.StructField("batch_id", T.StringType())])
+                         T.StructField("batch_id", T.StringType()),
+                         T.StructField("kind", T.StringType())])
+BASE, DELTA = "base", "delta"
 
 
 class LatestRowTable:
@@ -31,44 +38,59 @@ class LatestRowTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
-                 schema: T.StructType, low_bits: dict[str, int] | None = None):
+                 schema: T.StructType, low_bits: dict[str, int] | None = None, compact_every: int = 8):
         self.spark, self.path = spark, path.rstrip("/")
         self.keys, self.order, self.schema = list(keys), list(order), schema
-        self.low_bits = low_bits
+        self.low_bits, self.compact_every = low_bits, compact_every
 
-    def _commits(self) -> DataFrame | None:
+    def _commits(self) -> list:
         try:
-            return self.spark.read.schema(_COMMITS).json(f"{self.path}/_commits")
+            return self.spark.read.schema(_COMMITS).json(f"{self.path}/_commits").collect()
         except AnalysisException:
-            return None
+            return []
 
     def version(self) -> int | None:
         commits = self._commits()
-        if commits is None:
-            return None
-        return commits.agg(F.max("version")).first()[0]
+        return max((c.version for c in commits), default=None)
 
     def has_batch(self, batch_id: str) -> bool:
-        commits = self._commits()
-        return commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty()
+        return any(c.batch_id == batch_id for c in self._commits())
 
-    def read(self) -> DataFrame:
-        v = self.version()
-        if v is None:
+    def _live_parts(self, commits: list) -> list[int]:
+        bases = [c.version for c in commits if c.kind == BASE]
+        start = max(bases, default=-1)
+        return sorted(c.version for c in commits if c.version >= start)
+
+    def _read_parts(self, parts: list[int]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+        paths = [f"{self.path}/part={v}" for v in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The current rows: the greatest row per key over the live base and deltas."""
+        parts = self._live_parts(self._commits())
+        rows = self._read_parts(parts)
+        if len(parts) <= 1:
+            return rows
+        return latest_per_key(rows, self.keys, self.order, self.low_bits).select(*self.schema.fieldNames())
+
+    def _write(self, rows: DataFrame, version: int, batch_id: str, kind: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/part={version}")
+        (self.spark.createDataFrame([(version, batch_id, kind)], _COMMITS).coalesce(1)
+         .write.mode("append").json(f"{self.path}/_commits"))
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` (already in the table's columns); returns False if already merged."""
-        if self.has_batch(batch_id):
+        commits = self._commits()
+        if any(c.batch_id == batch_id for c in commits):
             return False
-        current_version = self.version()
-        rows = batch.select(*self.schema.fieldNames())
-        if current_version is not None:
-            rows = self.read().unionByName(rows)
-        merged = latest_per_key(rows, self.keys, self.order, self.low_bits).select(*self.schema.fieldNames())
-        new_version = 0 if current_version is None else current_version + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={new_version}")
-        (self.spark.createDataFrame([(new_version, batch_id)], _COMMITS).coalesce(1)
-         .write.mode("append").json(f"{self.path}/_commits"))
+        current = max((c.version for c in commits), default=-1)
+        best = latest_per_key(batch.select(*self.schema.fieldNames()), self.keys, self.order,
+                              self.low_bits).select(*self.schema.fieldNames())
+        kind = BASE if current < 0 else DELTA
+        self._write(best, current + 1, batch_id, kind)
+        live = self._live_parts(self._commits())
+        if len(live) > self.compact_every:
+            self._write(self.read(), current + 2, f"compaction-{current + 2}", BASE)
         return True

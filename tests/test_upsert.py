@@ -17,3 +17,22 @@ def test_batch_split_and_replay(spark, sf001, tmp_path):
     assert ratings.merge_rating_batch(store, batch, "replayed-under-new-id")
     again = ratings.current_ratings_view(store)
     assert sorted(rows_of_spark(again), key=sort_key) == sorted(rows_of_spark(one), key=sort_key)
+
+
+def test_compaction_keeps_result(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from corvid.jobs.common import table
+    from corvid.operators.upsert import LatestRowTable
+
+    store = LatestRowTable(spark, str(tmp_path / "compacting"), ratings.plan.KEYS, ["timestamp", "rating"],
+                           ratings.LATEST_SCHEMA, low_bits={"rating": 3}, compact_every=2)
+    r = table(spark, odd, "ratings")
+    for i in range(5):
+        part = r.filter(F.pmod(F.xxhash64(*r.columns), F.lit(5)) == i)
+        assert ratings.merge_rating_batch(store, part, f"b{i}")
+    live = store._live_parts(store._commits())
+    assert len(live) <= 3
+    one = ratings.latest_ratings_upsert(spark, odd, str(tmp_path / "one"))
+    assert sorted(rows_of_spark(ratings.current_ratings_view(store)), key=sort_key) == \
+        sorted(rows_of_spark(one), key=sort_key)
