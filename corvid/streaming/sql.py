@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, over the whole tables) for the final results of the streams."""
+"""Expected-result SQL (DuckDB dialect, over the whole tables) for the final results of the streams."""
 
 MOVIE_HOURLY_COUNTS_SQL = """
 SELECT movie_id, date_trunc('hour', make_timestamp(timestamp * 1000000)) AS window_start,
