@@ -78,8 +78,13 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
         pushed = adj.join(labels, adj["src"] == labels["id"]).select(
             adj["dst"].alias("id"), labels["label"])
         hooked = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
+        # The label of each distinct label, one row per label: as components settle this table
+        # shrinks to a few rows and adaptive execution broadcasts it, so the many nodes that
+        # share the giant component's label are never shuffled onto one task.
         parent = hooked.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (hooked.join(parent, hooked["label"] == parent["pid"], "left")
+        per_label = (hooked.select(F.col("label").alias("pid")).distinct()
+                     .join(parent, "pid").withColumnRenamed("pid", "label"))
+        jumped = (hooked.join(per_label, "label", "left")
                   .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label")))
         new = jumped.checkpoint(eager=True)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
