@@ -113,7 +113,7 @@ class QualityModel:
 
 def _sample(rows: DataFrame, limit: int) -> np.ndarray:
     picked = rows.orderBy(F.xxhash64("doc_id", "style")).limit(limit).select("style").toArrow()
-    return np.array(picked.column(0).to_pylist(), float).reshape(picked.num_rows, -1)
+    return np.array(picked.column(0).to_pylist(), float).reshape(picked.num_rows, len(style("")))
 
 
 def scored(docs: DataFrame, trusted: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text",
