@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.time import epoch_to_ntz
 from corvid.jobs.common import table, titles
 from corvid.operators.upsert import LatestRowTable
-from corvid.operators.validation import write_split
+from corvid.operators.validation import read_split, write_split
 from corvid.plans import catalog as catalog_plan
 from corvid.plans import ratings as plan
 from corvid.session import fresh_dir
@@ -84,14 +86,13 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag every rating row, write ``ok`` rows to ``clean`` and the rest to ``quarantine``.
 
-    Returns the written rows read back, with their status.
+    Row counts per status are written to ``counts``. Returns the written rows read back, with
+    their status.
     """
     out = out_dir or fresh_dir(spark, "ratings-quarantine")
     tagged = plan.quarantine_ratings(table(spark, data_dir, "ratings"), titles(spark, data_dir))
-    write_split(spark, tagged, f"{out}/clean", f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").withColumn("status", F.lit("ok"))
-    rejected = spark.read.parquet(f"{out}/quarantine")
-    return clean.unionByName(rejected.select(*clean.columns))
+    write_split(spark, tagged, f"{out}/clean", f"{out}/quarantine", f"{out}/counts")
+    return read_split(spark, tagged.schema, f"{out}/clean", f"{out}/quarantine")
 
 
 def latest_ratings_table(spark: SparkSession, path: str) -> LatestRowTable:
@@ -111,12 +112,16 @@ def current_ratings_view(store: LatestRowTable) -> DataFrame:
 
 
 def latest_ratings_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                          batches: int = 1) -> DataFrame:
-    """Merge the ratings, cut into ``batches`` hash slices, into a stored latest-rating table."""
+                          batches: int = 1, delivery: str | None = None) -> DataFrame:
+    """Merge the ratings, cut into ``batches`` hash slices, into a stored latest-rating table.
+
+    A named ``delivery`` that is merged again is skipped; without a name each call is a new one.
+    """
+    delivery = delivery or uuid.uuid4().hex
     store = latest_ratings_table(spark, table_dir or fresh_dir(spark, "latest-ratings"))
     ratings = table(spark, data_dir, "ratings")
     for i in range(batches):
         part = ratings if batches == 1 else ratings.filter(
             F.pmod(F.xxhash64(*ratings.columns), F.lit(batches)) == i)
-        merge_rating_batch(store, part, f"ratings-{i}-of-{batches}")
+        merge_rating_batch(store, part, f"{delivery}-{i}-of-{batches}")
     return current_ratings_view(store)

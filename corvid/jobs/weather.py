@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corvid.jobs.common import table
-from corvid.operators.validation import write_split
+from corvid.operators.validation import read_split, write_split
 from corvid.plans import roundtrips
 from corvid.plans import weather as plan
 from corvid.session import fresh_dir
@@ -54,10 +53,8 @@ def readings_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     """Tag every reading, write ``ok`` rows to ``clean`` and the rest to ``quarantine``."""
     out = out_dir or fresh_dir(spark, "readings-quarantine")
     tagged = plan.quarantine_readings(table(spark, data_dir, "readings"))
-    write_split(spark, tagged, f"{out}/clean", f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").withColumn("status", F.lit("ok"))
-    rejected = spark.read.parquet(f"{out}/quarantine")
-    return clean.unionByName(rejected.select(*clean.columns))
+    write_split(spark, tagged, f"{out}/clean", f"{out}/quarantine", f"{out}/counts")
+    return read_split(spark, tagged.schema, f"{out}/clean", f"{out}/quarantine")
 
 
 def readings_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

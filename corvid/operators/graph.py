@@ -63,7 +63,7 @@ def bfs_distances(links: DataFrame, source: int, max_rounds: int | None = None)
     return out
 
 
-def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id in each node's connected component.
 
     Each round lowers every label to the least label among its neighbours and then to the
@@ -74,7 +74,7 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
     adj = both_directions(links).checkpoint(eager=True)
     labels = (nodes.select(F.col(nodes.columns[0]).alias("id")).distinct()
               .withColumn("label", F.col("id")).checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         pushed = adj.join(labels, adj["src"] == labels["id"]).select(
             adj["dst"].alias("id"), labels["label"])
         hooked = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
@@ -96,7 +96,7 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 1000, block: int = 10) -> DataFrame:
+             block: int = 10) -> DataFrame:
     """``(id, pagerank)`` over directed links, repeats counted once, self-links dropped.
 
     The scores solve ``PR(v) = (1 - d) / N + d * (sum over in-links u->v of PR(u) / outdeg(u)
@@ -104,9 +104,9 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: f
     out-links is spread evenly, like the teleport term, the solution is proportional to that of
     ``x = (1 - d) / N + d * M x`` with that mass simply dropped; so rounds need no global sum
     and run as lazily chained join-and-aggregate steps. Every ``block`` rounds the vector is
-    checkpointed (cutting lineage, so a lost executor recomputes at most one block) and the L1
-    change of the last round, relative to the vector's total, is compared with ``tol``. The
-    result is the vector divided by its total.
+    checkpointed (cutting lineage, so a lost executor recomputes at most one block), until in the
+    last round no score has changed by more than ``tol`` of itself. The result is the vector
+    divided by its total.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -121,16 +121,16 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: f
                 .select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("w"), F.lit(False).alias("self"))
                 .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"),
                                           F.lit(0.0).alias("w"), F.lit(True).alias("self")))
-                .checkpoint(eager=True))
+                # Dealt and sorted once; the rounds' joins take the links as they lie.
+                .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
+                .sortWithinPartitions("src").checkpoint(eager=True))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id long, pagerank double")
     base = (1.0 - damping) / n
     state = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    total = 1.0
-    done = 0
-    while done < max_iter:
-        for _ in range(min(block, max_iter - done)):
+    while True:
+        for _ in range(block):
             joined = weighted.join(state.select(F.col("id").alias("src"), "rank"), "src")
             sums = joined.groupBy("dst").agg(
                 F.sum(F.when(~F.col("self"), F.col("rank") * F.col("w"))).alias("c"),
@@ -139,11 +139,10 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: f
                                (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
                                "prev")
             state = step.drop("prev")
-            done += 1
         stepped = step.checkpoint(eager=True)
-        delta, total = stepped.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))), F.sum("rank")).first()
+        change, total = stepped.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")), F.sum("rank")).first()
         state = stepped.drop("prev")
-        if delta <= tol * total:
+        if change <= tol:
             break
     return state.select("id", (F.col("rank") / F.lit(total)).alias("pagerank"))
 

@@ -1,4 +1,4 @@
-"""User functions applied through Arrow-batched pandas UDFs.
+"""User functions applied to Arrow batches, in which 64-bit integers stay exact beside nulls.
 
 ``scalar_udf`` wraps a plain Python function of one value. Values travel to Python in Arrow
 batches; the function is called only on non-null values and nulls pass through, so a function
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,51 +24,12 @@ cloudpickle.register_pickle_by_value(corvid)
 
 def scalar_udf(fn: Callable, return_type: T.DataType | str) -> Callable[..., Column]:
     """A column function applying ``fn`` to each non-null value; nulls stay null."""
-    rtype = T._parse_datatype_string(return_type) if isinstance(return_type, str) else return_type
-    is_integral = isinstance(rtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
-
-    @F.pandas_udf(rtype)
-    def apply(values: pd.Series) -> pd.Series:
-        present = values.notna()
-        out = pd.Series([None] * len(values), index=values.index, dtype="object")
-        if present.any():
-            inputs = values[present]
-            if is_integral or pd.api.types.is_float_dtype(inputs.dtype):
-                inputs = inputs.astype("int64") if _all_integral(inputs) else inputs
-            out[present] = [fn(v) for v in inputs.tolist()]
-        if is_integral:
-            return out.astype("Int64")
-        return out
-
-    return apply
-
-
-def _all_integral(values: pd.Series) -> bool:
-    return bool(pd.api.types.is_integer_dtype(values.dtype)
-                or (values == values.round()).all())
+    return F.udf(lambda v: None if v is None else fn(v), return_type, useArrow=True)
 
 
 def row_predicate(fn: Callable[..., bool], *cols: str) -> Column:
     """A boolean column that is ``fn(*row_values)``, with null fields passed as ``None``."""
-    @F.pandas_udf(T.BooleanType())
-    def check(*series: pd.Series) -> pd.Series:
-        columns = [_python_values(s) for s in series]
-        return pd.Series([bool(fn(*row)) for row in zip(*columns)], dtype="bool")
-
-    return check(*[F.col(c) for c in cols])
-
-
-def _python_values(values: pd.Series) -> list:
-    """Series values as Python objects, nulls as None and whole floats as ints."""
-    out = []
-    for v in values.tolist():
-        if v is None or (isinstance(v, float) and v != v):
-            out.append(None)
-        elif isinstance(v, float) and v.is_integer():
-            out.append(int(v))
-        else:
-            out.append(v)
-    return out
+    return F.udf(lambda *values: bool(fn(*values)), T.BooleanType(), useArrow=True)(*cols)
 
 
 # Largest dictionary, in entries, that lookup_udf ships to executors.
@@ -87,12 +47,4 @@ def lookup_udf(spark, mapping: dict, return_type: T.DataType | str,
     if len(mapping) > max_entries:
         raise ValueError(f"lookup dictionary has {len(mapping)} entries, more than {max_entries}")
     shared = spark.sparkContext.broadcast(dict(mapping))
-    rtype = T._parse_datatype_string(return_type) if isinstance(return_type, str) else return_type
-
-    @F.pandas_udf(rtype)
-    def find(keys: pd.Series) -> pd.Series:
-        table = shared.value
-        return pd.Series([None if k is None else table.get(k) for k in _python_values(keys)],
-                         index=keys.index, dtype="object")
-
-    return find
+    return F.udf(lambda k: None if k is None else shared.value.get(k), return_type, useArrow=True)

@@ -21,9 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from corvid.operators.dedup import latest_per_key
+from corvid.session import path_exists
 
 _COMMITS = T.StructType([T.StructField("version", T.LongType()),
                          T.StructField("batch_id", T.StringType()),
@@ -44,10 +44,10 @@ class LatestRowTable:
         self.low_bits, self.compact_every = low_bits, compact_every
 
     def _commits(self) -> list:
-        try:
-            return self.spark.read.schema(_COMMITS).json(f"{self.path}/_commits").collect()
-        except AnalysisException:
+        log = f"{self.path}/_commits"
+        if not path_exists(self.spark, log):
             return []
+        return self.spark.read.schema(_COMMITS).option("mode", "FAILFAST").json(log).collect()
 
     def version(self) -> int | None:
         commits = self._commits()

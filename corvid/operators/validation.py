@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OK = "ok"
 DUPLICATE = "duplicate"
@@ -54,11 +55,12 @@ def tag_rows(df: DataFrame, checks: Sequence[tuple[str, Column]], status: str =
 
 
 def write_split(spark: SparkSession, tagged: DataFrame, clean_path: str, quarantine_path: str,
-                status: str = "status") -> dict[str, int]:
+                counts_path: str | None = None, status: str = "status") -> dict[str, int]:
     """Write ``ok`` rows (without status) to ``clean_path`` and the rest to ``quarantine_path``.
 
     The tagged rows are written once, to the quarantine folder partitioned by status, with the
-    clean rows in their own folder; returns the row count per status.
+    clean rows in their own folder; returns the row count per status and, given ``counts_path``,
+    writes it there as JSON lines.
     """
     staged = tagged.persist()
     try:
@@ -69,4 +71,19 @@ def write_split(spark: SparkSession, tagged: DataFrame, clean_path: str, quarant
                   staged.groupBy(status).agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:
         staged.unpersist()
+    if counts_path:
+        (spark.createDataFrame(sorted(counts.items()), "status string, n long").coalesce(1)
+         .write.mode("overwrite").json(counts_path))
     return counts
+
+
+def read_split(spark: SparkSession, schema: T.StructType, clean_path: str, quarantine_path: str,
+               status: str = "status") -> DataFrame:
+    """The rows of ``write_split`` with their status; either folder may hold no rows.
+
+    ``schema`` is that of the tagged rows.
+    """
+    rows = T.StructType([f for f in schema.fields if f.name != status])
+    clean = spark.read.schema(rows).parquet(clean_path).withColumn(status, F.lit(OK))
+    rejected = spark.read.schema(schema).parquet(quarantine_path)
+    return clean.select(*schema.fieldNames()).unionByName(rejected.select(*schema.fieldNames()))

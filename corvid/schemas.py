@@ -87,7 +87,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Match ``df`` to a record type by column name, ignoring case, and cast to it.
 
     A missing column or one of an incompatible type fails at once, naming the column. Values
-    that cannot be cast (for example the text ``abc`` for an integer field) fail the job when
+    that cannot be cast unchanged (the text ``abc`` or 2.7 for an integer field) fail the job when
     the rows are read, again naming the column. Declared columns come first, in declared order,
     followed by any extra columns unchanged.
     """
@@ -109,7 +109,10 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             projected.append(src.alias(field.name))
             continue
         casted = src.try_cast(field.dataType)
-        checks.append(F.assert_true(src.isNull() | casted.isNotNull(),
+        same = casted.isNotNull()
+        if isinstance(actual.dataType, _NUMERIC) and isinstance(field.dataType, _NUMERIC):
+            same = same & (casted.cast(actual.dataType) == src)
+        checks.append(F.assert_true(src.isNull() | same,
                                     f"column {field.name!r} holds a value that is not "
                                     f"{field.dataType.simpleString()}"))
         projected.append(casted.alias(field.name))

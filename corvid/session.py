@@ -60,6 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system; any error but absence is raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root (not created until written)."""
     root = checkpoint_root(spark).rstrip("/")

@@ -31,3 +31,11 @@ def test_lookup_udf(spark):
     assert [r[0] for r in df.select(find(F.col("k"))).collect()] == ["One", None, None, "Two"]
     with pytest.raises(ValueError):
         lookup_udf(spark, titles, "string", max_entries=1)
+
+
+def test_large_integers_stay_exact_beside_nulls(spark):
+    from corvid.operators.udfs import lookup_udf, scalar_udf
+    big = 9007199254740993
+    df = spark.createDataFrame([(big,), (None,)], "n long")
+    rows = df.select(scalar_udf(lambda v: v, "long")("n"), lookup_udf(spark, {big: "found"}, "string")("n")).collect()
+    assert {tuple(r) for r in rows} == {(big, "found"), (None, None)}

@@ -1,12 +1,15 @@
 """The stored latest-rating table is the same whatever the batch split, order or replays."""
 
+import pytest
+
 from corvid.jobs import ratings
 from tests.helpers import rows_of_spark, sort_key
 
 
 def test_batch_split_and_replay(spark, sf001, tmp_path):
     one = ratings.latest_ratings_upsert(spark, sf001, str(tmp_path / "one"), batches=1)
-    three = ratings.latest_ratings_upsert(spark, sf001, str(tmp_path / "three"), batches=3)
+    three = ratings.latest_ratings_upsert(spark, sf001, str(tmp_path / "three"), batches=3,
+                                          delivery="ratings")
     assert sorted(rows_of_spark(one), key=sort_key) == sorted(rows_of_spark(three), key=sort_key)
     store = ratings.latest_ratings_table(spark, str(tmp_path / "three"))
     version = store.version()
@@ -36,3 +39,51 @@ def test_compaction_keeps_result(spark, odd, tmp_path):
     one = ratings.latest_ratings_upsert(spark, odd, str(tmp_path / "one"))
     assert sorted(rows_of_spark(ratings.current_ratings_view(store)), key=sort_key) == \
         sorted(rows_of_spark(one), key=sort_key)
+
+
+def test_later_deliveries_and_new_checkpoints_are_merged(spark, tmp_path):
+    from corvid.streaming import jobs as streams
+
+    def day(name, rows):
+        spark.createDataFrame(rows, "user_id long, movie_id long, rating int, timestamp long").write.parquet(
+            str(tmp_path / name / "ratings.parquet"))
+        return str(tmp_path / name)
+
+    first, second = day("one", [(1, 1, 3, 100)]), day("two", [(1, 1, 4, 200), (2, 1, 5, 150)])
+    want = {(1, 1, 4), (2, 1, 5)}
+    now = lambda df: {tuple(r)[:3] for r in df.collect()}
+    ratings.latest_ratings_upsert(spark, first, str(tmp_path / "table"))
+    assert now(ratings.latest_ratings_upsert(spark, second, str(tmp_path / "table"))) == want
+    folders = lambda c: streams.StreamFolders(checkpoint=str(tmp_path / c), sink=str(tmp_path / "stream"))
+    streams.stream_latest_ratings_upsert(spark, first, folders("c1"))
+    assert now(streams.stream_latest_ratings_upsert(spark, second, folders("c2"))) == want
+    log = lambda c: streams.StreamFolders(checkpoint=str(tmp_path / c), sink=str(tmp_path / "log"))
+    streams.stream_rating_histogram(spark, first, log("c3"))
+    with pytest.raises(Exception, match="belongs to streaming query"):
+        streams.stream_rating_histogram(spark, second, log("c4"))
+
+
+def test_damaged_logs_fail_and_missing_ones_are_empty(spark, tmp_path):
+    from corvid.streaming.runner import current_view
+
+    store = ratings.latest_ratings_table(spark, str(tmp_path / "store"))
+    assert store.read().count() == 0
+    assert current_view(spark, str(tmp_path / "log"), ["k"], "k long, n long").count() == 0
+    for folder, name in (("store/_commits", "part-0.json"), ("log/_batch=0", "part-0.parquet")):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / name).write_text("not a log")  # corrupted on purpose
+    with pytest.raises(Exception):
+        store.read().count()
+    with pytest.raises(Exception):
+        current_view(spark, str(tmp_path / "log"), ["k"], "k long, n long").collect()
+
+
+def test_quarantine_without_rejected_rows(spark, tmp_path):
+    from corvid.jobs import weather
+    from corvid.schemas import TABLES
+
+    rows = [("QKE00000003", 20000101, "TMAX", 10.0, None, None, "S", "0700")]
+    spark.createDataFrame(rows, TABLES["readings"]).write.parquet(str(tmp_path / "readings.parquet"))
+    out = weather.readings_quarantine(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [r.status for r in out.collect()] == ["ok"]
+    assert [tuple(r) for r in spark.read.json(str(tmp_path / "out" / "counts")).select("status", "n").collect()] == [("ok", 1)]
