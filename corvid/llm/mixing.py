@@ -27,6 +27,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2.0
 KEY_RANGES = 4096
+JOIN_SLOTS = 64
 MARKUP = r"[#*$%&|<>{}!]"
 
 
@@ -100,7 +101,10 @@ def with_epochs(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``times``, how often the mix takes the row."""
     partial = (F.col("key_range") < F.col("last_range")) | (
         (F.col("key_range") == F.col("last_range")) & (F.col("key") <= F.col("last_key")))
-    return (rows.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
+    # A source may hold most rows, so its one line of the plan is repeated for each of several join keys.
+    repeated = plan.withColumn("plan_slot", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SLOTS - 1))))
+    spread = rows.withColumn("slot", F.pmod(F.xxhash64("key"), F.lit(JOIN_SLOTS)).cast("int"))
+    return (spread.join(repeated, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("slot") == F.col("plan_slot")))
             .withColumn("times", F.col("epochs") + F.when(partial, 1).otherwise(0)))
 
 

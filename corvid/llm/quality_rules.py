@@ -73,7 +73,7 @@ def repeated_lines(text: Column) -> Column:
 
 
 def measures(text: Column, ratios: Column) -> Column:
-    """Struct of the statistics, the mean ratio and the verdicts of one text."""
+    """Struct of the statistics and the mean ratio of one text."""
     def of(words: Column) -> Column:
         total = F.aggregate(words, F.lit(0.0), lambda a, w: a + F.get(ratios, ending_bucket(w)))
         return F.struct(
@@ -87,6 +87,13 @@ def measures(text: Column, ratios: Column) -> Column:
     return let(words_of(text), of)
 
 
+def with_verdict(m: Column, min_ratio: float) -> Column:
+    """The measures ``m`` with ``base_failed`` and ``kept``."""
+    failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
+    fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio")
+    return F.struct(*(m[f].alias(f) for f in fields), failed.alias("base_failed"), (~failed & (m.ratio >= min_ratio)).alias("kept"))
+
+
 def judged(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            min_ratio: float = MIN_RATIO) -> DataFrame:
     """``(doc, rules)``: each whole row with its measures, ``base_failed`` and ``kept``.
@@ -98,10 +105,7 @@ def judged(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col
     checkpoint_root(docs.sparkSession)
     model = bucket_ratios(docs, trusted, id_col, text_col).checkpoint()
     rows = docs.select(F.struct("*").alias("doc"), whole_text(text_col).alias("text"), model.scalar().alias("ratios"))
-    found = rows.select("doc", measures(F.col("text"), F.col("ratios")).alias("m"))
-    failed = (F.col("m.n_words") < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("m.n_words"))
-    return found.select("doc", F.struct("m.*", failed.alias("base_failed"),
-                                        (~failed & (F.col("m.ratio") >= min_ratio)).alias("kept")).alias("rules"))
+    return rows.select("doc", let(measures(F.col("text"), F.col("ratios")), lambda m: with_verdict(m, min_ratio)).alias("rules"))
 
 
 def passing(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
