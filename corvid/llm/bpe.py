@@ -8,7 +8,7 @@ from which no token leads on is marked and not entered again. Exactly one chain
 tokens exists, and it is what applying the merges in order gives.
 
 Texts are cut at white space, which no token crosses, and each word's ids are remembered, so the
-frequent words of a corpus are encoded once per worker.
+frequent words of a corpus are encoded once per task.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid.tables import read_table
 
-#: Words remembered per worker before the memory starts anew; results do not depend on it.
+#: Words remembered per task before the memory starts anew; results do not depend on it.
 REMEMBERED_WORDS = 600_000
 END_MARK = " "
 
@@ -175,6 +175,10 @@ class BacktrackingBpe:
             self.words[raw] = known
         return known
 
+    def forget(self) -> None:
+        """Free the remembered words. Workers outlive their tasks, and most words are rare ones."""
+        self.words.clear()
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; null is empty. The vocabulary's special strings keep their own ids."""
         raw = (text or "").encode("utf-8", "surrogatepass")
@@ -231,6 +235,7 @@ def encoded(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_c
             flat = pa.array(np.concatenate([np.empty(0, "<u4"), *ids]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], names=["doc_id", "ids"])
+        bpe.forget()
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"doc_id {id_type}, ids array<int>")
@@ -255,6 +260,7 @@ def round_trip(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        bpe.forget()
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
