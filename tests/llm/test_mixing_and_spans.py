@@ -90,6 +90,17 @@ def test_trees_add_looser_forms_and_leave_other_numbers(spark):
     assert pii.spans(docs.limit(0)).count() == 0
 
 
+def test_numbers_side_by_side_are_found(spark):
+    # Invented numbers in invented sentences; the card numbers are public test numbers.
+    rows = [x for i in range(300) for x in (f"please call +1 ({200 + i}) 555-{1000 + i} today", f"order {10 ** 15 + i * 7919} of today",
+                                            f"card {('4539148803436467', '4111111111111111', '5555555555554444')[i % 3]} today")]
+    probe = ["please call (212) 555-0100 (212) 555-0199 today", "card 4539148803436467 4111111111111111 today", "card 4539148803436467 4111111111111112 today"]
+    docs = spark.createDataFrame(list(enumerate(probe + rows)), "doc_id long, text string")
+    more = {r.doc_id: [(pii.KINDS[s.kind], s.span) for s in r.more] for r in pii.spans(docs).filter("doc_id < 3").collect()}
+    assert more == {0: [("phone", "(212) 555-0100"), ("phone", "(212) 555-0199")],
+                    1: [("card", "4539148803436467"), ("card", "4111111111111111")], 2: [("card", "4539148803436467")]}
+
+
 def test_events_fold_to_final_messages(spark):
     # A made-up log: a streamed answer is edited, another one regenerated.
     events = spark.createDataFrame([
