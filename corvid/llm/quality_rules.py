@@ -1,9 +1,10 @@
 """Quality rules: word statistics and a hashed n-gram likelihood ratio for every document.
 
-The n-grams are the last three characters of each word, hashed into a fixed number of buckets.
-Word endings are frequent enough to learn from any corpus, and junk shows in them as glued signs,
-capitals or table bars. Two multinomials over the buckets, one of the trusted texts and one of the
-whole corpus, give every bucket a log-likelihood ratio; a text's score is the mean over its words.
+The n-grams are all runs of three characters within words, and whole words that are shorter, hashed
+into a fixed number of buckets. They are frequent enough to learn from any corpus, and junk shows in
+them as glued signs, capitals or table bars, wherever in a word it stands. Two multinomials over the
+buckets, one of the trusted texts and one of the whole corpus, give every bucket a log-likelihood
+ratio; a text's score is the mean over its n-grams.
 """
 
 from __future__ import annotations
@@ -11,22 +12,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.words import let, whole_text, words_of
+from corvid.llm.words import WORD, let, whole_text, words_of
 from corvid.session import checkpoint_root
 from corvid.tables import read_table
 
 BUCKETS = 16384
-ENDING_CHARS = 3
+#: Matches nothing at each place where an n-gram starts, and captures it; never the second half of a character.
+GRAM = rf"(?![\x{{DC00}}-\x{{DFFF}}])(?=({WORD[:-1]}{{3}}|(?<!{WORD[:-1]}){WORD[:-1]}{{1,2}}(?!{WORD[:-1]})))"
 SYMBOL = r"[#*$%&|<>]"
-#: A text is rejected when its mean log-likelihood ratio lies below this.
-MIN_RATIO = -1.0
+#: A text is rejected when its mean log-likelihood ratio lies below this: halfway between texts known
+#: to be good, which reach -0.25 or more, and texts full of signs, which stay below -0.59.
+MIN_RATIO = -0.42
 MIN_WORDS = 50
 #: Rejected when more than this percentage of the words lie in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
 
 
-def ending_bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(F.substring(word, -ENDING_CHARS, ENDING_CHARS)), F.lit(BUCKETS)).cast("int")
+def grams_of(text: Column) -> Column:
+    """Array of the n-grams of a text, in order."""
+    return F.regexp_extract_all(text, F.lit(GRAM), F.lit(1))
+
+
+def bucket_of(gram: Column) -> Column:
+    return F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int")
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -36,7 +44,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     more than seen, so the ratios are finite without trusted texts and on an empty corpus.
     """
     ids = trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).distinct()
-    grams = F.transform(words_of(whole_text(text_col)), lambda w: ending_bucket(w).cast("short"))
+    grams = F.transform(grams_of(whole_text(text_col)), lambda g: bucket_of(g).cast("short"))
     marked = docs.select(F.col(id_col).alias("id"), grams.alias("grams")).join(ids, F.col("id") == F.col("trusted_id"), "left")
     counts = marked.select("trusted_id", F.explode("grams").alias("bucket")).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.count("trusted_id").alias("t"))
@@ -75,14 +83,14 @@ def repeated_lines(text: Column) -> Column:
 def measures(text: Column, ratios: Column) -> Column:
     """Struct of the statistics and the mean ratio of one text."""
     def of(words: Column) -> Column:
-        total = F.aggregate(words, F.lit(0.0), lambda a, w: a + F.get(ratios, ending_bucket(w)))
+        mean = let(grams_of(text), lambda grams: F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(ratios, bucket_of(g))) / F.greatest(F.size(grams), F.lit(1)))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.aggregate(words, F.lit(0), lambda a, w: a + F.length(w)).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
             repeated_lines(text).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
-            (total / F.greatest(F.size(words), F.lit(1))).alias("ratio"))
+            mean.alias("ratio"))
 
     return let(words_of(text), of)
 

@@ -75,6 +75,25 @@ def test_rules_match_brute_force(spark):
     assert quality_rules.passing(docs.limit(0), trusted).count() == 0
 
 
+def test_ratio_reads_all_of_each_word(spark):
+    # Made-up junk: signs at the start or in the middle of words that end like clean ones.
+    texts, _ = corpus(spark)
+    rng = random.Random(3)
+    junk = [" ".join("$$$" + w if i % 2 else w[:1] + "$$$" + w[1:] for w in rng.choices([c for c in CLEAN if len(c) > 3], k=120)) for i in range(40)]
+    clean = [t for i, t in enumerate(texts[:240]) if i % 4]
+    docs = spark.createDataFrame(list(enumerate(clean + junk)), "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(len(clean))], "id long")
+    rules = {r.doc_id: r for r in quality_rules.judged(docs, trusted).select("doc.doc_id", "rules.*").collect()}
+    assert all(rules[i].ratio >= quality_rules.MIN_RATIO for i in range(len(clean)))
+    assert all(rules[i].ratio < quality_rules.MIN_RATIO for i in range(len(clean), len(rules)))
+
+
+def test_grams_are_all_runs_of_three_characters(spark):
+    text = "a bc\tdef ghijk 🙂xyz é\n"
+    got = spark.createDataFrame([(text,)], "text string").select(quality_rules.grams_of(F.col("text"))).first()[0]
+    assert got == ["a", "bc", "def", "ghi", "hij", "ijk", "🙂xy", "xyz", "é"]
+
+
 def test_byte_predictions_are_distributions():
     texts = [ppm.lowered(t) for t in ["abracadabra abracadabra", "cad bra"] * 5]
     codes = np.unique(ppm.codes_of(texts)[0], return_counts=True)
@@ -107,6 +126,18 @@ def test_model_prefers_text_like_its_training(spark):
     assert scores[1000] > scores[1010] + 10
 
 
+def test_small_varieties_have_word_counts_of_their_own(spark):
+    # Made-up languages; the small one has under a hundredth of all words.
+    rng = random.Random(4)
+    small = [w[::-1] + "o" for w in CLEAN]
+    rows = [(10 * i + 1, " ".join(rng.choices(CLEAN, k=120)), "large") for i in range(400)]
+    rows += [(10 * i + 2, " ".join(rng.choices(small, k=120)), "small") for i in range(3)] + [(0, " ".join(small), "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    apart, together = (ppm.scored(docs, F.col("doc_id") == 0, variety_col=v).filter("held_out").first() for v in ("lang", None))
+    assert apart.score > together.score + len(small)
+    assert apart.base_score == pytest.approx(together.base_score)
+
+
 def test_nothing_to_learn_from(spark):
     _, docs = corpus(spark, 0)
     assert all(math.isfinite(r.score) for r in ppm.scored(docs, F.lit(True)).collect())
