@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators.graph import connected_components
+from corvid.operators.joins import broadcast_if_small
 from corvid.session import checkpoint_root
 from corvid.tables import read_table
 
@@ -32,6 +33,7 @@ MIN_PERCENT = 80
 #: Values in a sketch. With 64, two sets of similarity 0.8 share less than 0.6 of the union's sketch once in 8,000 cases.
 SKETCH_SIZE = 64
 ESTIMATE_SLACK = 0.2
+IDS_TO_BROADCAST = 500_000
 #: Sizes of sets that differ by up to this factor share a key.
 BAND = 1.02
 
@@ -88,23 +90,27 @@ def rare_values(classes: DataFrame, min_share: float) -> DataFrame:
             .select("v.value", "node", "n", "weight"))
 
 
+def full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``(node, hashes)`` for ``nodes (node, set_id, first_id)``, hashed again from the text of one row of each.
+
+    ``docs`` has the id and the text. The ids wanted go to the texts while they are few enough to broadcast.
+    """
+    id_col, text_col = docs.columns
+    ids = broadcast_if_small(nodes.select(F.col("first_id").alias("wanted_id")), IDS_TO_BROADCAST)
+    sets = shingle_sets(docs.join(ids, F.col(id_col).eqNullSafe(F.col("wanted_id")), "left_semi"), id_col, text_col, shingle_words)
+    # Rows may share an id, so the set's name decides whose row it is.
+    wanted = nodes.select("node", F.col("set_id").alias("wanted_set"), "first_id")
+    return (sets.join(wanted, (F.col("set_id") == F.col("wanted_set")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+            .dropDuplicates(["node"]).select("node", "hashes"))
+
+
 class SimilarSets:
-    """Decides which pairs of classes are similar."""
+    """Decides which pairs of classes are similar, by ``classes (node, sketch)`` and ``sets (node, hashes)``."""
 
-    def __init__(self, docs: DataFrame, classes: DataFrame, columns: tuple[str, str], shingle_words: int, min_percent: int,
-                 sketch_size: int, min_share: float):
-        self.docs, self.classes, self.columns, self.shingle_words = docs, classes, columns, shingle_words
+    def __init__(self, classes: DataFrame, sets: DataFrame, min_percent: int, sketch_size: int, min_share: float):
+        self.classes, self.sets = classes, sets
         self.min_percent, self.sketch_size, self.min_share = min_percent, sketch_size, min_share
 
-    def full_sets(self, nodes: DataFrame) -> DataFrame:
-        """``(node, hashes)`` for the given nodes, hashed again from the text of one row of each."""
-        wanted = self.classes.join(nodes, "node", "left_semi").select("node", F.col("set_id").alias("wanted_id"), "first_id")
-        rows = self.docs.join(wanted, self.docs[self.columns[0]].eqNullSafe(wanted["first_id"]), "left_semi")
-        sets = shingle_sets(rows, *self.columns, self.shingle_words)
-        # Rows may share an id, so the set's name decides whose row it is.
-        return (sets.join(wanted, (F.col("set_id") == F.col("wanted_id")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-                .dropDuplicates(["node"]).select("node", "hashes"))
-
     def links(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs (lo, hi)`` whose full sets reach the similarity."""
         side = lambda table, name, value: table.select(F.col("node").alias(name), F.col(value).alias(f"{name}_{value}"))
@@ -112,9 +118,8 @@ class SimilarSets:
         both = F.size(F.array_intersect(F.array_intersect("lo_sketch", "hi_sketch"), union))
         likely = (pairs.join(side(self.classes, "lo", "sketch"), "lo").join(side(self.classes, "hi", "sketch"), "hi")
                   .filter(both >= self.min_share * F.size(union)).select("lo", "hi").checkpoint())
-        sets = self.full_sets(likely.select(F.col("lo").alias("node")).union(likely.select("hi"))).checkpoint()
         common = F.size(F.array_intersect("lo_hashes", "hi_hashes"))
-        return (likely.join(side(sets, "lo", "hashes"), "lo").join(side(sets, "hi", "hashes"), "hi")
+        return (likely.join(side(self.sets, "lo", "hashes"), "lo").join(side(self.sets, "hi", "hashes"), "hi")
                 .filter(100 * common >= self.min_percent * (F.size("lo_hashes") + F.size("hi_hashes") - common))
                 .select("lo", "hi").checkpoint())
 
@@ -138,15 +143,15 @@ def _apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(open_lists, "value", "left_semi")
 
 
-def rare_shingles(nodes: DataFrame, similar: SimilarSets) -> DataFrame:
+def rare_shingles(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Inverted lists ``(value, node, n, weight, reach)`` of the rarest shingles in the full sets of ``nodes (node, n)``.
 
     Sets of ``n`` and ``m`` shingles reach the similarity ``p`` only if they share ``p / (1 + p) * (n + m)``.
     So with the shingles in order of rarity, a shared one must come while that many are still left;
     ``reach`` is the largest ``m`` for which it does.
     """
-    p = similar.min_percent / 100
-    values = similar.full_sets(nodes.select("node")).select("node", F.explode("hashes").alias("value")).checkpoint()
+    p = min_percent / 100
+    values = sets.join(nodes, "node", "left_semi").select("node", F.explode("hashes").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
     common = values.join(shared, "value").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("df", "value"))).alias("common"), F.sum(F.log("df")).alias("weight"))
@@ -188,17 +193,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     a group only if no other does. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    columns = (id_col, text_col)
-    marked = shingle_sets(docs, *columns, shingle_words, sketch_size).checkpoint()
+    marked = shingle_sets(docs, id_col, text_col, shingle_words, sketch_size).checkpoint()
     classes = (marked.filter("n > 0").groupBy("set_id")
                .agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("hashes").alias("sketch"))
                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     min_share = min_percent / 100 - ESTIMATE_SLACK
-    similar = SimilarSets(docs.select(*columns), classes, columns, shingle_words, min_percent, sketch_size, min_share)
     lists = rare_values(classes, min_share).checkpoint()
+    listed = classes.join(lists.select("node").distinct(), "node", "left_semi").checkpoint()
+    sets = full_sets(docs.select(id_col, text_col), listed, shingle_words).checkpoint()
+    similar = SimilarSets(listed, sets, min_percent, sketch_size, min_share)
     links = similar.links(central_pairs(lists, min_percent))
     groups = _groups(links)
-    rare = rare_shingles(_apart(lists, groups).select("node", "n").distinct().checkpoint(), similar).checkpoint()
+    rare = rare_shingles(_apart(lists, groups).select("node", "n").distinct().checkpoint(), sets, min_percent).checkpoint()
     for pairs in (lambda: central_pairs(_apart(rare, groups), min_percent), lambda: pairs_apart(rare, groups, min_percent)):
         more = similar.links(pairs())
         if not more.isEmpty():
