@@ -83,6 +83,24 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.approx_distinct_raters(table(spark, data_dir, "ratings"))
 
 
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.rating_history(table(spark, data_dir, "ratings"))
+
+
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.user_cohort_retention(table(spark, data_dir, "ratings"))
+
+
+def genre_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.genre_yearly_trends(table(spark, data_dir, "ratings"),
+                                    catalog_plan.movie_genres(table(spark, data_dir, "movie_catalog")))
+
+
+def ratings_with_titles(spark: SparkSession, data_dir: str, on_missing: str = "null") -> DataFrame:
+    """Every rating with its title by a user function; pass ``on_missing="error"`` to fail on movies without one."""
+    return plan.ratings_with_titles(table(spark, data_dir, "ratings"), titles(spark, data_dir), on_missing)
+
+
 def ratings_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag every rating row, write ``ok`` rows to ``clean`` and the rest to ``quarantine``.
 

@@ -41,3 +41,7 @@ def top_values(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.price_quantiles(table(spark, data_dir, "purchases"))
+
+
+def unusual_purchase_prices(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    return plan.unusual_prices(table(spark, data_dir, "purchases"), factor)

@@ -41,3 +41,7 @@ def approx_heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return roundtrips.text_files_by_book(spark, table(spark, data_dir, "book_lines"),
                                          fresh_dir(spark, "books-text"))
+
+
+def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.book_keywords(table(spark, data_dir, "book_lines"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid.jobs.common import table
 from corvid.operators.validation import read_split, write_split
-from corvid.plans import roundtrips
+from corvid.plans import forecast, roundtrips
 from corvid.plans import weather as plan
 from corvid.session import fresh_dir
 
@@ -65,3 +65,11 @@ def readings_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return roundtrips.readings_parquet_by_year(spark, table(spark, data_dir, "readings"),
                                                fresh_dir(spark, "readings-by-year"))
+
+
+def station_warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.station_warm_spells(table(spark, data_dir, "readings"))
+
+
+def next_day_temperature_forecast(spark: SparkSession, data_dir: str, split_date: str = "2008-01-01") -> DataFrame:
+    return forecast.next_day_forecast(table(spark, data_dir, "readings"), split_date)

@@ -57,3 +57,13 @@ def ranked(df: DataFrame, order: Sequence[Column], n: int | None = None,
     if n is None:
         return rank_rows(df, order, name)
     return top_rows(df, order, n, name)
+
+
+def top_rows_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each key in ``order``, with a 1-based ``name`` column.
+
+    Spark drops rows beyond the first ``n`` in every task before it shuffles, so a key with very many
+    rows sends few.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(name, position).filter(F.col(name) <= n).withColumn(name, F.col(name).cast("long"))

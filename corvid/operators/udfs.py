@@ -37,14 +37,20 @@ LOOKUP_UDF_MAX_ENTRIES = 1_000_000
 
 
 def lookup_udf(spark, mapping: dict, return_type: T.DataType | str,
-               max_entries: int = LOOKUP_UDF_MAX_ENTRIES) -> Callable[..., Column]:
+               max_entries: int = LOOKUP_UDF_MAX_ENTRIES, required: bool = False) -> Callable[..., Column]:
     """A column function mapping keys to values through a broadcast dictionary.
 
     The dictionary is sent once per executor as a broadcast variable; keys without an entry
-    give null. Its size is checked against ``max_entries``, since every executor holds it in
+    give null, or fail the job if ``required``. Its size is checked against ``max_entries``, since every executor holds it in
     memory. For large or distributed lookup tables, join with ``corvid.operators.joins.lookup``.
     """
     if len(mapping) > max_entries:
         raise ValueError(f"lookup dictionary has {len(mapping)} entries, more than {max_entries}")
     shared = spark.sparkContext.broadcast(dict(mapping))
-    return F.udf(lambda k: None if k is None else shared.value.get(k), return_type, useArrow=True)
+
+    def found(key):
+        if required and key is not None and key not in shared.value:
+            raise KeyError(f"no entry for {key}")
+        return shared.value.get(key)
+
+    return F.udf(found, return_type, useArrow=True)

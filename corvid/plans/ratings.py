@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.numeric import ratio_half_away
@@ -18,9 +18,9 @@ from corvid.operators.dedup import latest_per_key
 from corvid.operators.joins import broadcast_if_small, lookup
 from corvid.operators.ranking import ranked
 from corvid.operators.sketches import distinct_estimate
-from corvid.operators.udfs import scalar_udf
+from corvid.operators.udfs import LOOKUP_UDF_MAX_ENTRIES, lookup_udf, scalar_udf
 from corvid.operators.validation import tag_rows
-from corvid.plans.catalog import MOVIE_TITLES_SQL
+from corvid.plans.catalog import MOVIE_GENRES_SQL, MOVIE_TITLES_SQL
 
 KEYS = ["user_id", "movie_id"]
 
@@ -181,6 +181,99 @@ def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
         distinct_estimate(F.col("user_id")).cast("long").alias("approx_users"))
 
 
+def rating_history(ratings: DataFrame) -> DataFrame:
+    """Periods during which each user's rating of a movie was in force.
+
+    Of valid ratings at the same time the highest counts. Neighbours in time with the same rating form
+    one period, which ends when the next one begins; the last one is open.
+    """
+    by_time = Window.partitionBy(*KEYS).orderBy("timestamp")
+    ordered = ratings.filter(is_valid()).groupBy(*KEYS, "timestamp").agg(F.max("rating").alias("rating"))
+    begins = ordered.withColumn("_before", F.lag("rating").over(by_time)).filter("_before is null or _before <> rating")
+    return begins.select(*KEYS, "rating", epoch_to_ntz(F.col("timestamp")).alias("valid_from"),
+                         epoch_to_ntz(F.lead("timestamp").over(by_time)).alias("valid_to"))
+
+
+def user_cohort_retention(ratings: DataFrame) -> DataFrame:
+    """Per month in which users first rated, how many of them rate in each month from then on.
+
+    Months without any of them are included, up to the last month in which anyone rates.
+    """
+    active = ratings.filter(F.col("timestamp").isNotNull()).select("user_id", utc_month(F.col("timestamp")).alias("month")).distinct()
+    started = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    later = F.months_between("month", "cohort").cast("int")
+    counts = started.groupBy("cohort", later.alias("months_later")).agg(F.count(F.lit(1)).alias("active_users"))
+    # From here on there are no more rows than pairs of months.
+    sizes = counts.filter("months_later = 0").select("cohort", F.col("active_users").alias("cohort_size"))
+    last = counts.agg(F.max(F.add_months("cohort", F.col("months_later"))).alias("last"))
+    grid = sizes.join(F.broadcast(last)).select("cohort", "cohort_size", F.explode(
+        F.sequence(F.lit(0), F.months_between("last", "cohort").cast("int"))).alias("months_later"))
+    users = F.coalesce("active_users", F.lit(0))
+    return grid.join(counts, ["cohort", "months_later"], "left").select(
+        "cohort", "months_later", "cohort_size", users.alias("active_users"), (users / F.col("cohort_size")).alias("retention"))
+
+
+def genre_yearly_trends(ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre and year: valid ratings of its movies, their mean, and their share of the year's ratings.
+
+    ``genres`` has ``(movie_id, genres)``. Ratings are added up per movie first, so neither a very
+    popular movie nor a movie of many genres multiplies rows.
+    """
+    per_movie = (ratings.filter(is_valid()).groupBy("movie_id", F.year(epoch_to_ntz(F.col("timestamp"))).alias("year"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
+    yearly = per_movie.groupBy("year").agg(F.sum("n").alias("year_n"))
+    per_genre = (per_movie.join(broadcast_if_small(genres), "movie_id").withColumn("genre", F.explode("genres"))
+                 .groupBy("genre", "year").agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total")))
+    return per_genre.join(yearly, "year").select("genre", "year", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("avg_rating"),
+                                                 (F.col("n_ratings") / F.col("year_n")).alias("share"))
+
+
+def ratings_with_titles(ratings: DataFrame, titles: DataFrame, on_missing: str = "error") -> DataFrame:
+    """Every rating row with its movie's title, looked up by a user function in a shared dictionary.
+
+    A rated movie without a title fails the job, or gives null with ``on_missing="null"``. Every worker
+    holds the titles, so there may be no more than ``LOOKUP_UDF_MAX_ENTRIES``; join larger tables instead.
+    """
+    if on_missing not in ("error", "null"):
+        raise ValueError("on_missing must be 'error' or 'null'")
+    known = {r.movie_id: r.movie_title for r in titles.limit(LOOKUP_UDF_MAX_ENTRIES + 1).collect()}
+    title = lookup_udf(ratings.sparkSession, known, "string", required=on_missing == "error")
+    return ratings.select("user_id", "movie_id", "rating", "timestamp", title(F.col("movie_id")).alias("movie_title"))
+
+
+RATING_HISTORY_SQL = """
+WITH r AS (SELECT user_id, movie_id, timestamp, max(rating) AS rating FROM ratings
+           WHERE rating BETWEEN 1 AND 5 AND timestamp IS NOT NULL GROUP BY ALL),
+b AS (SELECT * FROM r QUALIFY rating IS DISTINCT FROM lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY timestamp))
+SELECT user_id, movie_id, rating, make_timestamp(timestamp * 1000000) AS valid_from,
+       make_timestamp(lead(timestamp) OVER (PARTITION BY user_id, movie_id ORDER BY timestamp) * 1000000) AS valid_to
+FROM b
+"""
+
+USER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', make_timestamp(timestamp * 1000000))::DATE AS month
+           FROM ratings WHERE timestamp IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM a GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort),
+g AS (SELECT cohort, cohort_size, unnest(range(date_diff('month', cohort, (SELECT max(month) FROM a)) + 1))::INTEGER AS months_later FROM s)
+SELECT g.cohort, months_later, cohort_size, count(a.user_id) AS active_users, count(a.user_id) / any_value(cohort_size) AS retention
+FROM g LEFT JOIN (a JOIN c USING (user_id)) ON c.cohort = g.cohort AND date_diff('month', g.cohort, a.month) = months_later
+GROUP BY g.cohort, months_later, cohort_size
+"""
+
+GENRE_YEARLY_TRENDS_SQL = f"""
+WITH genres AS ({MOVIE_GENRES_SQL}),
+r AS (SELECT movie_id, rating, year(make_timestamp(timestamp * 1000000))::INTEGER AS year
+      FROM ratings WHERE rating BETWEEN 1 AND 5 AND timestamp IS NOT NULL),
+y AS (SELECT year, count(*) AS n FROM r GROUP BY year)
+SELECT genre, year, count(*) AS n_ratings, avg(rating) AS avg_rating, count(*) / any_value(y.n) AS share
+FROM r JOIN genres USING (movie_id) JOIN y USING (year) GROUP BY genre, year
+"""
+
+RATINGS_WITH_TITLES_SQL = f"""
+SELECT r.*, t.movie_title FROM ratings r LEFT JOIN ({MOVIE_TITLES_SQL}) t USING (movie_id)
+"""
+
 RATING_HISTOGRAM_SQL = """
 SELECT rating, count(*) AS count FROM ratings GROUP BY rating ORDER BY rating NULLS FIRST
 """

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvid.functions.numeric import parse_int_text
+from corvid.operators.joins import broadcast_if_small
+from corvid.operators.quantiles import middle_sums
 from corvid.operators.ranking import ranked, top_rows
 
 
@@ -90,6 +92,32 @@ def price_quantiles(purchases: DataFrame, accuracy: int = 10_000) -> DataFrame:
 _KEY = ("CASE WHEN regexp_full_match(trim(customer_id), '-?[0-9]+') "
         "THEN TRY_CAST(trim(customer_id) AS BIGINT) END")
 
+def unusual_prices(purchases: DataFrame, factor: int = 10) -> DataFrame:
+    """Purchases whose price is more than ``factor`` spreads away from the item's median price.
+
+    The spread is the median distance of the item's prices from their median. Prices count in whole
+    cents and both medians as sums of two middle values, so every comparison is exact. Refunds and rows
+    without item or price are left out.
+    """
+    cents = (F.col("price").try_cast("decimal(30,2)") * 100).cast("long")
+    priced = purchases.filter("item_id is not null and price >= 0").withColumn("_cents", cents).filter("_cents is not null")
+    usual = middle_sums(priced, ["item_id"], "_cents", "_usual2")
+    with_usual = priced.join(broadcast_if_small(usual), "item_id").withColumn(
+        "_away2", F.abs(2 * F.col("_cents") - F.col("_usual2")))
+    spread = middle_sums(with_usual, ["item_id"], "_away2", "_spread4")
+    return (with_usual.join(broadcast_if_small(spread), "item_id").filter(2 * F.col("_away2") > factor * F.col("_spread4"))
+            .select("customer_id", "item_id", "price", (F.col("_usual2") / 200).alias("usual_price")))
+
+
+UNUSUAL_PRICES_SQL = """
+WITH p AS (SELECT customer_id, item_id, price, round(price * 100)::BIGINT AS cents
+           FROM purchases WHERE item_id IS NOT NULL AND price >= 0),
+u AS (SELECT item_id, median(cents) AS usual FROM p GROUP BY item_id),
+s AS (SELECT item_id, usual, median(abs(cents - usual)) AS spread FROM p JOIN u USING (item_id) GROUP BY ALL)
+SELECT customer_id, item_id, price, usual / 100 AS usual_price
+FROM p JOIN s USING (item_id) WHERE abs(cents - usual) > 10 * spread
+"""
+
 CUSTOMER_SPEND_SQL = """
 SELECT customer_id, sum(price) AS total_spent FROM purchases GROUP BY customer_id
 """

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.text import TOKENIZERS
-from corvid.operators.ranking import ranked
+from corvid.operators.ranking import ranked, top_rows_by
 from corvid.operators.sets import result_diff
 from corvid.operators.sketches import frequent_items
+from corvid.session import checkpoint_root
 
 
 def tokens(lines: DataFrame, tokenizer: str = "ascii", value: str = "value",
@@ -47,6 +48,21 @@ def word_counts_by_book(lines: DataFrame, book: str = "book_id", value: str = "v
     return counts.withColumn("share", F.col("count") / total)
 
 
+def book_keywords(lines: DataFrame, n: int = 20, book: str = "book_id", value: str = "value") -> DataFrame:
+    """Per book, the first ``n`` words by occurrences times rarity among the books.
+
+    The score is ``count * ln((N + 1) / (n_books + 1))`` to 6 places, for ``N`` books with words.
+    """
+    checkpoint_root(lines.sparkSession)
+    counts = (tokens(lines, "ascii", value, keep=(book,)).groupBy(book, "word")
+              .agg(F.count(F.lit(1)).alias("count")).checkpoint())
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    total = counts.agg(F.count_distinct(book)).first()[0]
+    score = F.round(F.col("count") * F.log((F.lit(total) + 1) / (F.col("n_books") + 1)), 6)
+    return top_rows_by(counts.join(spread, "word").select(book, "word", "count", "n_books", score.alias("score")),
+                       [book], [F.desc("score"), F.asc("word")], n)
+
+
 def splitter_diff(lines: DataFrame, value: str = "value") -> DataFrame:
     """Rows on which the raw splitter's and the ASCII tokenizer's word counts disagree."""
     return result_diff(word_counts(lines, "split", value), word_counts(lines, "ascii", value))
@@ -68,6 +84,14 @@ SELECT lower(w) AS word, count(*) AS count,
 FROM t GROUP BY lower(w)
 """
 
+BOOK_KEYWORDS_SQL = """
+WITH t AS (SELECT book_id, lower(unnest(regexp_extract_all(value, '[A-Za-z0-9_]+'))) AS word FROM book_lines),
+c AS (SELECT book_id, word, count(*) AS count FROM t GROUP BY ALL),
+b AS (SELECT word, count(*) AS n_books FROM c GROUP BY word),
+s AS (SELECT book_id, word, count, n_books, round(count * ln(((SELECT count(DISTINCT book_id) FROM t) + 1) / (n_books + 1)), 6) AS score FROM c JOIN b USING (word))
+SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS rank FROM s QUALIFY rank <= 20
+"""
+
 LINE_COUNT_SQL = "SELECT count(*) AS line_count FROM book_lines"
 
 WORD_COUNTS_BY_BOOK_SQL = """

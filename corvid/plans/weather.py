@@ -7,10 +7,11 @@ quality check. Where repeated rows must count once, whole identical rows are rem
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions import weather as w
+from corvid.operators.quantiles import least_reaching
 from corvid.operators.ranking import ranked
 from corvid.operators.sketches import quantile_estimates
 from corvid.operators.validation import tag_rows
@@ -121,6 +122,30 @@ def station_yearly_precipitation(readings: DataFrame) -> DataFrame:
     return yearly.select("station_id", "year", (F.col("_tenths") / 10.0).alias("total_mm"), "n_days")
 
 
+def daily_maxima(readings: DataFrame) -> DataFrame:
+    """``(station_id, day, tenths)``: the highest valid TMAX of each station and real calendar day."""
+    valid = readings.filter((F.col("measure_type") == "TMAX") & w.is_valid(F.col("temperature"), F.col("q_flag")))
+    return (valid.select("station_id", w.to_calendar_date(F.col("date")).alias("day"), "temperature").filter("day is not null")
+            .groupBy("station_id", "day").agg(F.max("temperature").alias("tenths")))
+
+
+def station_warm_spells(readings: DataFrame, percent: int = 90, min_days: int = 3) -> DataFrame:
+    """Per station, runs of at least ``min_days`` calendar days that were warmer than usual for it.
+
+    A day is warm when its maximum exceeds the smallest one that ``percent`` of the station's days do
+    not exceed. A day without a maximum ends a run.
+    """
+    days = daily_maxima(readings)
+    limits = least_reaching(days, ["station_id"], "tenths", percent, "limit")
+    warm = days.join(limits, "station_id").filter("tenths > limit")
+    # Days of a run are as far apart as their positions, so the difference names the run.
+    position = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    spells = (warm.withColumn("run", F.date_sub("day", position)).groupBy("station_id", "run", "limit")
+              .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.count(F.lit(1)).alias("n_days"), F.max("tenths").alias("peak")))
+    return spells.filter(F.col("n_days") >= min_days).select(
+        "station_id", "start_date", "end_date", "n_days", w.celsius(F.col("peak")).alias("peak_c"), w.celsius(F.col("limit")).alias("threshold_c"))
+
+
 BAD_DATE = "bad_date"
 UNKNOWN_ELEMENT = "unknown_element"
 MISSING = "missing"
@@ -169,6 +194,16 @@ def station_month_grid(readings: DataFrame, first_year: int = 2000, last_year: i
 
 _TENTHS_VALID = "temperature IS NOT NULL AND temperature <> -9999"
 
+STATION_WARM_SPELLS_SQL = """
+WITH d AS (SELECT station_id, try_strptime(date::VARCHAR, '%Y%m%d')::DATE AS day, max(temperature)::DOUBLE / 10 AS c
+           FROM readings WHERE measure_type = 'TMAX' AND temperature <> -9999 AND q_flag IS NULL GROUP BY ALL HAVING day IS NOT NULL),
+l AS (SELECT station_id, quantile_disc(c, 0.9) AS threshold_c FROM d GROUP BY station_id),
+w AS (SELECT *, day - row_number() OVER (PARTITION BY station_id ORDER BY day)::INTEGER AS run
+      FROM d JOIN l USING (station_id) WHERE c > threshold_c)
+SELECT station_id, min(day) AS start_date, max(day) AS end_date, count(*) AS n_days, max(c) AS peak_c, threshold_c
+FROM w GROUP BY station_id, run, threshold_c HAVING count(*) >= 3
+"""
+
 STATION_EXTREME_REPORT_SQL = f"""
 SELECT station_id, round(min(temperature)::DOUBLE / 10, 2) AS temperature,
        station_id || ' Min temperature: ' || printf('%.2f', round(min(temperature)::DOUBLE / 10, 2)) || ' C' AS report

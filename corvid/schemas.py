@@ -57,7 +57,15 @@ BOOK_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+PLAYS = T.StructType([
+    T.StructField("arrival_no", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+])
+
 TABLES = {
+    "plays": PLAYS,
     "ratings": RATINGS,
     "movie_catalog": MOVIE_CATALOG,
     "people": PEOPLE,

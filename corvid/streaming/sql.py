@@ -45,3 +45,17 @@ GROUP BY station_id
 CUSTOMER_SPEND_SQL = """
 SELECT customer_id, sum(price) AS total_spent, count(*) AS n_rows FROM purchases GROUP BY customer_id
 """
+
+LATE_USER_SESSIONS_SQL = """
+WITH p AS (SELECT user_id, arrival_no, started_at AS t FROM plays WHERE started_at IS NOT NULL),
+near AS (SELECT a.user_id, a.arrival_no, a.t, max(b.t) FILTER (b.t <= a.t) AS before, min(b.t) FILTER (b.t > a.t) AS after
+         FROM p a LEFT JOIN p b ON b.user_id = a.user_id AND b.arrival_no < a.arrival_no GROUP BY ALL),
+marked AS (SELECT *, coalesce(t - before < INTERVAL 1800 SECOND AND after - t < INTERVAL 1800 SECOND
+                              AND after - before >= INTERVAL 1800 SECOND, false) AS bridge,
+           coalesce(t - lag(t) OVER w >= INTERVAL 1800 SECOND, true) AS begins
+           FROM near WINDOW w AS (PARTITION BY user_id ORDER BY t, arrival_no)),
+s AS (SELECT *, sum(begins::INTEGER) OVER (PARTITION BY user_id ORDER BY t, arrival_no ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT user_id, min(t) AS session_start, max(t) + INTERVAL 1800 SECOND AS session_end, count(*) AS n_rows,
+       count(*) FILTER (bridge) AS n_bridges
+FROM s GROUP BY user_id, session HAVING count(*) FILTER (bridge) > 0
+"""

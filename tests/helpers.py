@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["ratings", "movie_catalog", "people", "friendships", "readings", "purchases", "book_lines"]
+TABLES = ["ratings", "movie_catalog", "people", "friendships", "readings", "purchases", "book_lines", "plays"]
 
 
 def norm(v):

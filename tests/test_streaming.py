@@ -1,16 +1,19 @@
 """Streams fed in several files and restarted part way give the same result as the batch jobs."""
 
 import os
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from corvid.jobs import ratings, spending, text
 from corvid.streaming import jobs as streams
 from corvid.streaming.jobs import StreamFolders
-from tests.helpers import rows_of_spark, sort_key
+from corvid.streaming.sql import LATE_USER_SESSIONS_SQL
+from tests.helpers import assert_same, rows_of_spark, sort_key
 
-TABLES = {"ratings": 4, "book_lines": 3, "purchases": 3, "readings": 3}
+TABLES = {"ratings": 4, "book_lines": 3, "purchases": 3, "readings": 3, "plays": 5}
 
 
 def split_table(src_dir, dst_dir, name, parts, upto):
@@ -95,3 +98,25 @@ def test_ingest_exactly_once(spark, staged, tmp_path):
     assert got.count() == valid.count()
     quarantine = spark.read.parquet(str(tmp_path / "sink" / "quarantine"))
     assert quarantine.count() + got.count() == table(spark, src, "ratings").count()
+
+
+def test_late_sessions(spark, staged, tmp_path):
+    got, src = run_in_two_steps(spark, staged, tmp_path, "plays", streams.stream_user_sessions_late)
+    assert_same(got, src, LATE_USER_SESSIONS_SQL)
+
+
+def test_late_session_over_midnight(spark, tmp_path):
+    """Plays made up so that late ones join sessions on both sides of midnight, in whatever order files come."""
+    minutes = [0, 20, -50, -70, -25, 60, 200, 45, 1440, 1480, 1461, 1461, None]
+    rows = [(n, 7, 1, None if m is None else datetime(2024, 5, 2) + timedelta(minutes=m)) for n, m in enumerate(minutes)]
+    folder = tmp_path / "plays.parquet"
+    folder.mkdir()
+    for i, part in enumerate((rows[6:], rows[:3], rows[3:6])):
+        columns = dict(zip(("arrival_no", "user_id", "movie_id", "started_at"), map(list, zip(*part))))
+        pq.write_table(pa.table(columns, pa.schema([("arrival_no", pa.int64()), ("user_id", pa.int64()), ("movie_id", pa.int64()),
+                                                    ("started_at", pa.timestamp("us"))])), folder / f"{i}.parquet")
+        os.utime(folder / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    folders = StreamFolders(str(tmp_path / "checkpoint"), str(tmp_path / "sink"))
+    found = streams.stream_user_sessions_late(spark, str(tmp_path), folders, max_files_per_trigger=1)
+    assert_same(found, str(tmp_path), LATE_USER_SESSIONS_SQL)
+    assert sorted((r.n_rows, r.n_bridges) for r in found.collect()) == [(4, 1), (7, 2)]
