@@ -7,9 +7,9 @@ classes already share one of the first few, and only those make up the inverted
 in a list is estimated from the sketch of the union, and if that comes near the limit, the full sets decide.
 
 Pairs are not formed among all members of a list. Each member meets the list's most central class first,
-which joins large groups of near copies. Lists with classes that are still apart are then drawn up anew,
-from the rarest shingles of the full sets, and their members meet the centres of these. Only what remains
-apart after that meets in pairs, by rare shingles and size, and so hardly ever without being similar.
+both in the lists of sketch values and in lists of the rarest shingles of the full sets, which joins large
+groups of near copies. Only classes that are still apart after that meet in pairs, by rare shingles and
+size, and so hardly ever without being similar.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ def rare_shingles(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
     ``reach`` is the largest ``m`` for which it does.
     """
     p = min_percent / 100
-    values = sets.join(nodes, "node", "left_semi").select("node", F.explode("hashes").alias("value"))
+    values = sets.select("node", F.explode("hashes").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
     common = values.join(shared, "value").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("df", "value"))).alias("common"), F.sum(F.log("df")).alias("weight"))
@@ -202,14 +202,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     listed = classes.join(lists.select("node").distinct(), "node", "left_semi").checkpoint()
     sets = full_sets(docs.select(id_col, text_col), listed, shingle_words).checkpoint()
     similar = SimilarSets(listed, sets, min_percent, sketch_size, min_share)
-    links = similar.links(central_pairs(lists, min_percent))
+    rare = rare_shingles(listed.select("node", "n"), sets, min_percent).checkpoint()
+    links = similar.links(central_pairs(lists, min_percent).union(central_pairs(rare, min_percent)).distinct())
     groups = _groups(links)
-    rare = rare_shingles(_apart(lists, groups).select("node", "n").distinct().checkpoint(), sets, min_percent).checkpoint()
-    for pairs in (lambda: central_pairs(_apart(rare, groups), min_percent), lambda: pairs_apart(rare, groups, min_percent)):
-        more = similar.links(pairs())
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = _groups(links)
+    more = similar.links(pairs_apart(rare, groups, min_percent))
+    if not more.isEmpty():
+        groups = _groups(links.union(more))
     named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_set = named.join(smallest, "component").select("set_id", "component_id")

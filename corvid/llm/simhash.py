@@ -1,5 +1,6 @@
 """Near-duplicate documents by SimHash, with a segment-popcount grid as candidate search.
 
+Fingerprints that share no three of five parts with another one cannot be near any and go no further.
 A fingerprint is cut into sixteen 4-bit segments. The bit counts of the segments place it in a
 grid, where the Manhattan distance of two fingerprints never exceeds the number of bits in which
 they differ. Fingerprints within distance two share at least one cell when each visits its own
@@ -13,6 +14,7 @@ the number of links grows with the fingerprints and not with the square of a gro
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators.graph import connected_components
+from corvid.operators.joins import broadcast_if_small
 from corvid.session import checkpoint_root
 from corvid.tables import read_table
 
@@ -84,9 +87,23 @@ def near_values(fp: Column) -> Column:
     return F.array(fp, *(fp.bitwiseXOR(F.lit((1 << i) - (i == 63) * (1 << 64))) for i in range(64)))
 
 
+def with_company(fps: DataFrame) -> DataFrame:
+    """The values of ``fp`` that share three of their five parts with another one.
+
+    Two differing bits touch at most two parts, so no near pair is lost, and hardly any other remains.
+    """
+    ends = [0, 13, 26, 39, 52, 64]
+    parts = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(ends, ends[1:])]
+    masks = [sum(three) for three in combinations(parts, 3)]
+    shares = [F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m - (m >> 63 << 64)))) for i, m in enumerate(masks)]
+    keys = fps.select("fp", F.explode(F.array(*shares)).alias("share"))
+    met = keys.groupBy("share").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).filter("a < b").select("share")
+    return keys.join(met, "share", "left_semi").select("fp").distinct()
+
+
 def fingerprint_links(fps: DataFrame) -> DataFrame:
     """Links ``(lo, hi)`` that connect all distinct values of ``fp`` differing in at most two bits."""
-    cells = fps.select("fp", F.explode(grid_cells(F.col("fp"))).alias("cell"))
+    cells = with_company(fps).checkpoint().select("fp", F.explode(grid_cells(F.col("fp"))).alias("cell"))
     shared = (cells.groupBy("cell").agg(F.min("fp").alias("a"), F.max("fp").alias("b"))
               .filter("a < b").select("cell"))
     close = cells.join(shared, "cell", "left_semi").select("fp").distinct()
@@ -123,9 +140,11 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
                             shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` whose id names their near-duplicate group, columns unchanged."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    names_group = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # Far fewer rows go than stay, so their ids can mostly be sent to the texts.
+    gone = groups.groupBy("doc_id").agg(names_group.alias("stays")).filter("not stays").select(F.col("doc_id").alias("gone_id")).checkpoint()
     return (docs.select(F.struct("*").alias("doc"))
-            .join(kept, F.col(f"doc.{id_col}").eqNullSafe(F.col("kept_id")), "left_semi").select("doc.*"))
+            .join(broadcast_if_small(gone), F.col(f"doc.{id_col}").eqNullSafe(F.col("gone_id")), "left_anti").select("doc.*"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
