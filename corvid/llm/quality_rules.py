@@ -19,6 +19,10 @@ from corvid.tables import read_table
 BUCKETS = 16384
 #: Matches nothing at each place where an n-gram starts, and captures it; never the second half of a character.
 GRAM = rf"(?![\x{{DC00}}-\x{{DFFF}}])(?=({WORD[:-1]}{{3}}|(?<!{WORD[:-1]}){WORD[:-1]}{{1,2}}(?!{WORD[:-1]})))"
+#: Weight of the corpus in the trusted shares, in n-grams.
+SMOOTHING = 16384
+#: Ids of trusted texts that are sent to every task.
+MOST_TRUSTED = 1_000_000
 SYMBOL = r"[#*$%&|<>]"
 #: A text is rejected when its mean log-likelihood ratio lies below this: halfway between texts known
 #: to be good, which reach -0.25 or more, and texts full of signs, which stay below -0.59.
@@ -37,22 +41,35 @@ def bucket_of(gram: Column) -> Column:
     return F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int")
 
 
+def _at_most(ids: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the distinct ids, picked by a hash, or all if there are no more."""
+    n = ids.count()
+    return ids if n <= most else ids.filter(F.pmod(F.xxhash64(*ids.columns), F.lit(n)) < most)
+
+
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row, one column: for each bucket the log of its trusted share over its corpus share.
 
-    ``trusted`` has the ids of the trusted texts in its first column. Every bucket counts once
-    more than seen, so the ratios are finite without trusted texts and on an empty corpus.
+    ``trusted`` has the ids of the trusted texts in its first column; about ``MOST_TRUSTED`` of them are
+    used. Words are counted first and n-grams only taken from distinct ones. The trusted counts are
+    smoothed towards the corpus, so where little or nothing is trusted the ratios are near or at 0.
     """
-    ids = trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).distinct()
-    grams = F.transform(grams_of(whole_text(text_col)), lambda g: bucket_of(g).cast("short"))
-    marked = docs.select(F.col(id_col).alias("id"), grams.alias("grams")).join(ids, F.col("id") == F.col("trusted_id"), "left")
-    counts = marked.select("trusted_id", F.explode("grams").alias("bucket")).groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.count("trusted_id").alias("t"))
-    every = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
-    share = lambda n, total: F.log((F.coalesce(n, F.lit(0)) + 1) / (total + BUCKETS))
-    whole = every.agg(F.sort_array(F.collect_list(F.struct("id", "n", "t"))).alias("rows"),
-                      F.coalesce(F.sum("n"), F.lit(0)).alias("all_n"), F.coalesce(F.sum("t"), F.lit(0)).alias("all_t"))
-    return whole.select(F.transform("rows", lambda r: (share(r.t, F.col("all_t")) - share(r.n, F.col("all_n"))).cast("float")).alias("ratios"))
+    ids = _at_most(trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).distinct(), MOST_TRUSTED)
+    marked = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).join(
+        F.broadcast(ids), F.col("id") == F.col("trusted_id"), "left")
+    words = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("t"), F.explode(words_of(F.col("text"))).alias("word"))
+    counts = (words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("t"))
+              .select(F.explode(F.transform(grams_of(F.col("word")), bucket_of)).alias("bucket"), "n", "t")
+              .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("t").alias("t")))
+    every = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").select(
+        "id", (F.coalesce("n", F.lit(0)) + 1).alias("n"), F.coalesce("t", F.lit(0)).alias("t"))
+    whole = every.agg(F.sort_array(F.collect_list(F.struct("id", "n", "t"))).alias("rows"), F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
+
+    def ratio(row: Column) -> Column:
+        share = row.n / F.col("all_n")
+        return F.log((row.t + SMOOTHING * share) / (F.col("all_t") + SMOOTHING) / share).cast("float")
+
+    return whole.select(F.transform("rows", ratio).alias("ratios"))
 
 
 def repeated_words(words: Column) -> Column:
