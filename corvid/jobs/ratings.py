@@ -118,10 +118,10 @@ def latest_ratings_table(spark: SparkSession, path: str) -> LatestRowTable:
                           low_bits={"rating": 3})
 
 
-def merge_rating_batch(store: LatestRowTable, batch: DataFrame, batch_id: str) -> bool:
+def merge_rating_batch(store: LatestRowTable, batch: DataFrame, batch_id: str) -> None:
     """Merge the valid rows of one batch of rating events into the stored table."""
     rows = batch.filter(plan.is_valid()).select(*LATEST_SCHEMA.fieldNames())
-    return store.merge(rows, batch_id)
+    store.merge(rows, batch_id)
 
 
 def current_ratings_view(store: LatestRowTable) -> DataFrame:
@@ -133,7 +133,7 @@ def latest_ratings_upsert(spark: SparkSession, data_dir: str, table_dir: str | N
                           batches: int = 1, delivery: str | None = None) -> DataFrame:
     """Merge the ratings, cut into ``batches`` hash slices, into a stored latest-rating table.
 
-    A named ``delivery`` that is merged again is skipped; without a name each call is a new one.
+    A named ``delivery`` that is merged again replaces itself; without a name each call is a new one.
     """
     delivery = delivery or uuid.uuid4().hex
     store = latest_ratings_table(spark, table_dir or fresh_dir(spark, "latest-ratings"))

@@ -1,17 +1,9 @@
-"""A stored table holding the greatest row per key, merged batch by batch.
+"""A stored table of the greatest row per key, to which batches are added.
 
-Keeping the greatest row per key is associative, commutative and idempotent, so the table can
-be stored as a base plus deltas: a merge writes only the batch's best row per key as a new
-delta folder ``part=<n>``, and a reader takes the greatest row per key over the newest base and
-the deltas after it. Every ``compact_every`` merges the current rows are written as a new base.
-A merge therefore writes in proportion to its batch, not to the table.
-
-Each write is committed by appending a record ``(version, batch_id, kind)`` to ``_commits``
-after the data folder is complete; readers see only committed folders, so a merge that stops
-half way leaves the table as it was. A batch id that is already committed is skipped, so a job
-resumed after a stop neither loses nor doubles a batch, and since merging is idempotent even a
-batch merged again under a new id changes nothing. The result does not depend on how rows are
-cut into batches or on the order of the batches.
+Each batch is reduced to its best row per key and written as a Parquet partition named for the batch;
+reading takes the best row per key over all of them. A batch that is written again, after a stop or by a
+repeated delivery, replaces its own partition. So neither the order of batches nor how rows are cut into
+them changes the result, and adding a batch costs in proportion to the batch.
 """
 
 from __future__ import annotations
@@ -25,72 +17,32 @@ from pyspark.sql import types as T
 from corvid.operators.dedup import latest_per_key
 from corvid.session import path_exists
 
-_COMMITS = T.StructType([T.StructField("version", T.LongType()),
-                         T.StructField("batch_id", T.StringType()),
-                         T.StructField("kind", T.StringType())])
-BASE, DELTA = "base", "delta"
+BATCH = "_batch"
 
 
 class LatestRowTable:
-    """Rows of ``schema``, one per ``keys``: the greatest in ``order`` among all merged rows.
+    """Rows of ``schema``, one per ``keys``: the greatest in ``order`` among all added rows.
 
     ``low_bits`` is passed to ``latest_per_key`` to aggregate with a packed order key.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
-                 schema: T.StructType, low_bits: dict[str, int] | None = None, compact_every: int = 8):
+                 schema: T.StructType, low_bits: dict[str, int] | None = None):
         self.spark, self.path = spark, path.rstrip("/")
-        self.keys, self.order, self.schema = list(keys), list(order), schema
-        self.low_bits, self.compact_every = low_bits, compact_every
-
-    def _commits(self) -> list:
-        log = f"{self.path}/_commits"
-        if not path_exists(self.spark, log):
-            return []
-        return self.spark.read.schema(_COMMITS).option("mode", "FAILFAST").json(log).collect()
-
-    def version(self) -> int | None:
-        commits = self._commits()
-        return max((c.version for c in commits), default=None)
-
-    def has_batch(self, batch_id: str) -> bool:
-        return any(c.batch_id == batch_id for c in self._commits())
+        self.keys, self.order, self.schema, self.low_bits = list(keys), list(order), schema, low_bits
 
-    def _live_parts(self, commits: list) -> list[int]:
-        bases = [c.version for c in commits if c.kind == BASE]
-        start = max(bases, default=-1)
-        return sorted(c.version for c in commits if c.version >= start)
-
-    def _read_parts(self, parts: list[int]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/part={v}" for v in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _best(self, rows: DataFrame) -> DataFrame:
+        columns = self.schema.fieldNames()
+        return latest_per_key(rows.select(*columns), self.keys, self.order, self.low_bits).select(*columns)
 
     def read(self) -> DataFrame:
-        """The current rows: the greatest row per key over the live base and deltas."""
-        parts = self._live_parts(self._commits())
-        rows = self._read_parts(parts)
-        if len(parts) <= 1:
-            return rows
-        return latest_per_key(rows, self.keys, self.order, self.low_bits).select(*self.schema.fieldNames())
-
-    def _write(self, rows: DataFrame, version: int, batch_id: str, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/part={version}")
-        (self.spark.createDataFrame([(version, batch_id, kind)], _COMMITS).coalesce(1)
-         .write.mode("append").json(f"{self.path}/_commits"))
+        """The current rows; none before the first batch. Partitions that cannot be read fail the job."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.StringType())])
+        return self._best(self.spark.read.schema(stored).parquet(self.path))
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge ``batch`` (already in the table's columns); returns False if already merged."""
-        commits = self._commits()
-        if any(c.batch_id == batch_id for c in commits):
-            return False
-        current = max((c.version for c in commits), default=-1)
-        best = latest_per_key(batch.select(*self.schema.fieldNames()), self.keys, self.order,
-                              self.low_bits).select(*self.schema.fieldNames())
-        kind = BASE if current < 0 else DELTA
-        self._write(best, current + 1, batch_id, kind)
-        live = self._live_parts(self._commits())
-        if len(live) > self.compact_every:
-            self._write(self.read(), current + 2, f"compaction-{current + 2}", BASE)
-        return True
+    def merge(self, batch: DataFrame, batch_id: str) -> None:
+        """Add ``batch``, which has the table's columns, in place of an earlier one with the same id."""
+        (self._best(batch).withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path))

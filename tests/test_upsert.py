@@ -3,6 +3,7 @@
 import pytest
 
 from corvid.jobs import ratings
+from corvid.jobs.common import table
 from tests.helpers import rows_of_spark, sort_key
 
 
@@ -12,33 +13,27 @@ def test_batch_split_and_replay(spark, sf001, tmp_path):
                                           delivery="ratings")
     assert sorted(rows_of_spark(one), key=sort_key) == sorted(rows_of_spark(three), key=sort_key)
     store = ratings.latest_ratings_table(spark, str(tmp_path / "three"))
-    version = store.version()
-    from corvid.jobs.common import table
+    partitions = sorted(p.name for p in (tmp_path / "three").glob("_batch=*"))
+    assert len(partitions) == 3
     batch = table(spark, sf001, "ratings")
-    assert not ratings.merge_rating_batch(store, batch, "ratings-0-of-3")
-    assert store.version() == version
-    assert ratings.merge_rating_batch(store, batch, "replayed-under-new-id")
+    ratings.merge_rating_batch(store, batch, "ratings-0-of-3")
+    assert sorted(p.name for p in (tmp_path / "three").glob("_batch=*")) == partitions
+    ratings.merge_rating_batch(store, batch, "replayed-under-new-id")
     again = ratings.current_ratings_view(store)
     assert sorted(rows_of_spark(again), key=sort_key) == sorted(rows_of_spark(one), key=sort_key)
 
 
-def test_compaction_keeps_result(spark, odd, tmp_path):
-    from pyspark.sql import functions as F
-
-    from corvid.jobs.common import table
-    from corvid.operators.upsert import LatestRowTable
-
-    store = LatestRowTable(spark, str(tmp_path / "compacting"), ratings.plan.KEYS, ["timestamp", "rating"],
-                           ratings.LATEST_SCHEMA, low_bits={"rating": 3}, compact_every=2)
-    r = table(spark, odd, "ratings")
-    for i in range(5):
-        part = r.filter(F.pmod(F.xxhash64(*r.columns), F.lit(5)) == i)
-        assert ratings.merge_rating_batch(store, part, f"b{i}")
-    live = store._live_parts(store._commits())
-    assert len(live) <= 3
-    one = ratings.latest_ratings_upsert(spark, odd, str(tmp_path / "one"))
-    assert sorted(rows_of_spark(ratings.current_ratings_view(store)), key=sort_key) == \
-        sorted(rows_of_spark(one), key=sort_key)
+def test_repeated_batch_replaces_itself(spark, tmp_path):
+    store = ratings.latest_ratings_table(spark, str(tmp_path / "table"))
+    schema = "user_id long, movie_id long, rating int, timestamp long"
+    add = lambda rows, name: ratings.merge_rating_batch(store, spark.createDataFrame(rows, schema), name)
+    add([(1, 1, 5, 300), (2, 2, 2, 10), (3, 3, None, 5), (4, 4, 3, None)], "a")
+    add([(1, 1, 4, 200), (1, 1, 3, 200)], "b")
+    add([], "c")
+    rows = lambda: sorted(tuple(r) for r in store.read().collect())
+    assert rows() == [(1, 1, 300, 5), (2, 2, 10, 2)]
+    add([(2, 2, 2, 10)], "a")
+    assert rows() == [(1, 1, 200, 4), (2, 2, 10, 2)]
 
 
 def test_later_deliveries_and_new_checkpoints_are_merged(spark, tmp_path):
@@ -69,7 +64,7 @@ def test_damaged_logs_fail_and_missing_ones_are_empty(spark, tmp_path):
     store = ratings.latest_ratings_table(spark, str(tmp_path / "store"))
     assert store.read().count() == 0
     assert current_view(spark, str(tmp_path / "log"), ["k"], "k long, n long").count() == 0
-    for folder, name in (("store/_commits", "part-0.json"), ("log/_batch=0", "part-0.parquet")):
+    for folder, name in (("store/_batch=0", "part-0.parquet"), ("log/_batch=0", "part-0.parquet")):
         (tmp_path / folder).mkdir(parents=True)
         (tmp_path / folder / name).write_text("not a log")  # corrupted on purpose
     with pytest.raises(Exception):
