@@ -2,6 +2,7 @@
 
 import pytest
 
+from corvid.plans.roundtrips import people_csv_inferred
 from corvid.jobs.common import table
 from corvid.plans import roundtrips
 from corvid.sources import jdbc
@@ -47,3 +48,13 @@ def test_jdbc_argument_checks(spark):
         jdbc.read_ranges(spark, "jdbc:none", "t", "c", 10, 1, 4)
     with pytest.raises(ValueError):
         jdbc.read_ranges(spark, "jdbc:none", "t", "c", 1, 10, 0)
+
+
+def test_quoted_csv(spark, tmp_path):
+    names = ["plain", " both ", "a,b", 'say "hi"', None, "tail\t", "é"]
+    people = spark.createDataFrame([(i, n, 30 + i, None) for i, n in enumerate(names)], "id long, name string, age int, friends int")
+    back = people_csv_inferred(spark, people.coalesce(1), str(tmp_path / "csv"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, people.collect()))
+    (path,) = (tmp_path / "csv").glob("*.csv")
+    assert path.read_text().splitlines() == ["id,name,age,friends", "0,plain,30,", '1," both ",31,', '2,"a,b",32,', '3,"say ""hi""",33,',
+                                             "4,,34,", '5,"tail\t",35,', "6,é,36,"]
