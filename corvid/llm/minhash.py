@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.operators.graph import connected_components
+from corvid.operators.graph import both_directions, connected_components
 from corvid.operators.joins import broadcast_if_small
 from corvid.session import checkpoint_root
 from corvid.tables import read_table
@@ -178,6 +178,20 @@ def pairs_apart(lists: DataFrame, groups: DataFrame, min_percent: int) -> DataFr
             .select(*_pair("node", "small")).distinct())
 
 
+def _joined_at_centres(links: DataFrame, rounds: int = 3) -> DataFrame:
+    """``(node, component)``: classes with the same value are linked, though linked ones may differ.
+
+    Links of classes with a common centre get one value in two rounds; whole components are not needed
+    where they only save comparisons.
+    """
+    both = both_directions(links).checkpoint()
+    labels = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("component"))
+    for _ in range(rounds - 1):
+        labels = (both.join(labels.withColumnRenamed("src", "dst"), "dst").groupBy("src")
+                  .agg(F.min(F.least("src", "component")).alias("component")))
+    return labels.withColumnRenamed("src", "node")
+
+
 def _groups(links: DataFrame) -> DataFrame:
     ends = links.select("lo").union(links.select("hi")).distinct()
     return connected_components(links, ends).select(F.col("id").alias("node"), "component")
@@ -204,10 +218,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     similar = SimilarSets(listed, sets, min_percent, sketch_size, min_share)
     rare = rare_shingles(listed.select("node", "n"), sets, min_percent).checkpoint()
     links = similar.links(central_pairs(lists, min_percent).union(central_pairs(rare, min_percent)).distinct())
+    links = links.union(similar.links(pairs_apart(rare, _joined_at_centres(links), min_percent)))
     groups = _groups(links)
-    more = similar.links(pairs_apart(rare, groups, min_percent))
-    if not more.isEmpty():
-        groups = _groups(links.union(more))
     named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_set = named.join(smallest, "component").select("set_id", "component_id")
