@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -70,3 +71,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root (not created until written)."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the files of finished shuffles removed that no table refers to any more.
+
+    Spark removes them when the driver's garbage is collected. A job of many short steps makes so little
+    garbage that this may not happen before it ends, and the files of all its steps pile up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
