@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators.graph import both_directions, connected_components
 from corvid.operators.joins import broadcast_if_small
-from corvid.session import checkpoint_root
+from corvid.session import checkpoint_root, free_shuffles
 from corvid.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -215,11 +215,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lists = rare_values(classes, min_share).checkpoint()
     listed = classes.join(lists.select("node").distinct(), "node", "left_semi").checkpoint()
     sets = full_sets(docs.select(id_col, text_col), listed, shingle_words).checkpoint()
+    free_shuffles(docs.sparkSession)
     similar = SimilarSets(listed, sets, min_percent, sketch_size, min_share)
     rare = rare_shingles(listed.select("node", "n"), sets, min_percent).checkpoint()
     links = similar.links(central_pairs(lists, min_percent).union(central_pairs(rare, min_percent)).distinct())
+    free_shuffles(docs.sparkSession)
     links = links.union(similar.links(pairs_apart(rare, _joined_at_centres(links), min_percent)))
+    free_shuffles(docs.sparkSession)
     groups = _groups(links)
+    free_shuffles(docs.sparkSession)
     named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_set = named.join(smallest, "component").select("set_id", "component_id")

@@ -17,15 +17,15 @@ from corvid.session import checkpoint_root
 from corvid.tables import read_table
 
 BUCKETS = 16384
-#: Matches nothing at each place where an n-gram starts, and captures it; never the second half of a character.
-GRAM = rf"(?![\x{{DC00}}-\x{{DFFF}}])(?=({WORD[:-1]}{{3}}|(?<!{WORD[:-1]}){WORD[:-1]}{{1,2}}(?!{WORD[:-1]})))"
+#: Captures the n-gram that starts at a character and moves on by that character.
+GRAM = rf"(?=({WORD[:-1]}{{3}}|(?<!{WORD[:-1]}){WORD[:-1]}{{1,2}}(?!{WORD[:-1]}))){WORD[:-1]}"
 #: Weight of the corpus in the trusted shares, in n-grams.
 SMOOTHING = 16384
 #: Ids of trusted texts that are sent to every task.
 MOST_TRUSTED = 1_000_000
 SYMBOL = r"[#*$%&|<>]"
-#: A text is rejected when its mean log-likelihood ratio lies below this: halfway between texts known
-#: to be good, which reach -0.25 or more, and texts full of signs, which stay below -0.59.
+#: A text is rejected when its mean log-likelihood ratio lies below this: between texts known to be
+#: good, which reach -0.11 or more, and texts full of signs, which stay below -0.49.
 MIN_RATIO = -0.42
 MIN_WORDS = 50
 #: Rejected when more than this percentage of the words lie in repeated three-word windows.

@@ -142,3 +142,13 @@ def test_nothing_to_learn_from(spark):
     _, docs = corpus(spark, 0)
     assert all(math.isfinite(r.score) for r in ppm.scored(docs, F.lit(True)).collect())
     assert ppm.scored(docs.limit(0), F.lit(False)).count() == 0
+
+
+@pytest.mark.parametrize("n_trusted", [0, 3])
+def test_few_trusted_texts_reject_nothing_good(spark, n_trusted):
+    """Clean texts made up from different words all pass, whether or not any like them is trusted."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghijklmnoprstuvwy", k=draw.randint(2, 9))) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, " ".join(draw.sample(words[i * 20:i * 20 + 1500], 80))) for i in range(60)], "doc_id long, text string")
+    trusted = docs.filter(F.col("doc_id") < n_trusted).select("doc_id")
+    assert quality_rules.passing(docs, trusted).count() == 60
