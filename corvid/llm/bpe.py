@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import unicodedata
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,12 +26,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from corvid.tables import read_table
 
 #: Words remembered per task before the memory starts anew; results do not depend on it.
 REMEMBERED_WORDS = 600_000
 END_MARK = " "
+#: Words without apostrophes and angle brackets, which may begin shortened forms and special tokens.
+PLAIN_WORD = re.compile("[!-&(-;=?-~À-ÖØ-öø-ÿ]+")
 
 
 def byte_letters() -> list[str]:
@@ -79,6 +82,9 @@ class BacktrackingBpe:
             self.halves.setdefault(whole, (left, right))
             rank.setdefault(whole, n)
         self.rank = rank
+        # What counts as a letter depends on the version of Unicode, so the vocabulary's own library cuts rarer scripts.
+        library = Tokenizer.from_str(tokenizer_json)
+        self.normalize, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = str.maketrans({i: c for i, c in enumerate(byte_letters())})
         self.automaton = ahocorasick.Automaton()
@@ -154,15 +160,15 @@ class BacktrackingBpe:
         return [t[0] for t in reversed(chain)]
 
     def _plain_word(self, text: str) -> list[int]:
-        # Lower-casing goes character by character, without a final form of sigma.
         plain = text.isascii()
-        text = text.lower() if plain else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        found: list[int] = []
-        for piece in [text] if plain and text.isalpha() else self.split.findall(text):
-            if not plain or not piece.isprintable():
-                piece = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
-            found += self.piece(piece + END_MARK)
-        return found
+        if plain and text.isalpha():
+            return self.piece(text.lower() + END_MARK)
+        if plain or PLAIN_WORD.fullmatch(text):
+            pieces = [p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(self.letters)
+                      for p in self.split.findall(text.lower())]
+        else:
+            pieces = [p for p, _ in self.cut(self.normalize(text))]
+        return [i for piece in pieces for i in self.piece(piece + END_MARK)]
 
     def word(self, raw: bytes) -> bytes:
         """Ids of a stretch without white space, as little-endian unsigned 32-bit integers."""
@@ -171,7 +177,7 @@ class BacktrackingBpe:
             if len(self.words) >= REMEMBERED_WORDS:
                 self.words.clear()
                 self.pairs.clear()
-            known = array("I", self._plain_word(raw.decode("utf-8", "surrogatepass"))).tobytes()
+            known = array("I", self._plain_word(raw.decode("utf-8", "replace"))).tobytes()
             self.words[raw] = known
         return known
 

@@ -1,6 +1,7 @@
 """BPE and token files against the tokenizers library, and range-coder round trips."""
 
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corvid.llm.bpe import BacktrackingBpe, encoded, round_trip, tokenizer_file
-from corvid.llm.token_files import compress, decompress, read_token_blocks, write_token_blocks
+from corvid.llm.token_files import WordEncoder, compress, decompress, read_token_blocks, write_token_blocks
 
 # Made up, to hold what tokenizers treat specially.
 ODD = [None, "", "   ", "ΑΣ ΑΣΑ İstanbul ﬁ ẞ", "a\x1cb\x85c d", "é ́x", "don't we'll 12345", "日本語テキスト🙂👍🏽",
@@ -35,6 +36,17 @@ def test_encoding_and_decoding_equal_the_library(library):
         assert bpe.decimals(ids).decode() == " ".join(map(str, want))
 
 
+def test_characters_of_all_scripts_equal_the_library(library):
+    rng = random.Random(3)
+    bpe, encoder = BacktrackingBpe(tokenizer_file()), WordEncoder(tokenizer_file())
+    known = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) not in ("Cs", "Cn", "Co")]
+    latin = [chr(c) for c in range(33, 0x100)]
+    made = [" ".join("".join(rng.choices(some, k=rng.randint(1, 6))) for _ in range(5)) for some in (known, latin) for _ in range(8000)]
+    want = [e.ids for e in library.encode_batch(made, add_special_tokens=False)]
+    assert [bpe.encode(t).tolist() for t in made] == want
+    assert [ids.tolist() for ids in encoder.encode(made)] == want
+
+
 def test_tables_of_ids(spark, library):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts())], "doc_id long, text string, ids string")
     got = {r.doc_id: r.ids for r in encoded(docs, tokenizer_file()).collect()}
