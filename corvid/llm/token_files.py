@@ -14,6 +14,7 @@ three gets.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corvid.llm.bpe import tokenizer_file
+from corvid.llm.bpe import PLAIN_WORD, byte_letters, tokenizer_file
 from corvid.llm.words import whole_text
 from corvid.session import fresh_dir
 from corvid.tables import read_table
@@ -34,7 +35,10 @@ from corvid.tables import read_table
 BLOCK_IDS = 1 << 20
 MAX_LANES = 4096
 END_ID = 2
-REMEMBERED_WORDS = 600_000
+#: Words and pieces remembered by a worker before the memory starts anew; results do not depend on them.
+REMEMBERED_WORDS, REMEMBERED_PIECES = 500_000, 1_000_000
+#: The pieces of a plain word in lower case.
+PIECE = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 _TOTAL_BITS, _ORDER0_BITS = 28, 20
 _LEAST_RANGE = np.uint64(1 << 40)
@@ -43,65 +47,76 @@ _CONFIDENCES = 8
 
 
 class MixedModel:
-    """Predictions of order 0 to 2 for a vector of lanes, and the weights that mix them."""
+    """Predictions of order 0 to 2 for a vector of lanes, and the weights that mix them.
+
+    Orders 1 and 2 keep one number for each context: the id that came last, and in the lowest bits
+    how often in a row it has been right.
+    """
 
     def __init__(self, vocabulary: int, lanes: int):
         self.counts = np.zeros(vocabulary, np.int64)
-        self.guess = [np.zeros(vocabulary, np.int64), np.zeros(1 << _HASH_BITS, np.int64)]
-        self.trust = [np.zeros(len(g), np.int64) for g in self.guess]
-        self.right = np.zeros((2, _CONFIDENCES), np.int64)
-        self.tried = np.zeros((2, _CONFIDENCES), np.int64)
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.tables = [np.zeros(vocabulary, np.int32), np.zeros(1 << _HASH_BITS, np.int32)]
+        # For each order: how often each confidence was wrong and right.
+        self.outcomes = np.zeros((2, 2, _CONFIDENCES), np.int64)
+        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
         self.pending: list[np.ndarray] = []
+        self.steps = 0
         self._spread()
 
     def _spread(self) -> None:
         room = (1 << _ORDER0_BITS) - len(self.counts)
         self.sizes = 1 + self.counts * room // max(1, int(self.counts.sum()))
         self.ends = np.cumsum(self.sizes)
+        self.starts = self.ends - self.sizes
+        self.owners: np.ndarray | None = None
 
     def predict(self) -> None:
         """Set the guesses of both orders and their weights, in 256ths of the range, for the next ids."""
-        places = self.last, (self.last * 49157 + self.before * 12289) & ((1 << _HASH_BITS) - 1)
-        self.places = places
-        self.guesses = [g[p] for g, p in zip(self.guess, places)]
-        self.trusts = [t[p] for t, p in zip(self.trust, places)]
-        one, two = (200 * r // (n + 8) for r, n in zip(self.right, self.tried))
-        self.two = two[self.trusts[1]]
-        self.one = one[self.trusts[0]] * (255 - self.two) >> 8
+        self.places = self.last, (self.last * np.int32(49157) + self.before * np.int32(12289)) & np.int32((1 << _HASH_BITS) - 1)
+        self.entries = [t.take(p) for t, p in zip(self.tables, self.places)]
+        self.guesses = [e >> 3 for e in self.entries]
+        self.trusts = [e & 7 for e in self.entries]
+        one, two = 200 * self.outcomes[:, 1] // (self.outcomes.sum(1) + 8)
+        self.two = two.take(self.trusts[1])
+        self.one = one.take(self.trusts[0]) * (255 - self.two) >> 8
+        self.used = self.one + self.two
 
     def learn(self, ids: np.ndarray) -> None:
         for k in (0, 1):
-            hit = self.guesses[k] == ids
-            self.tried[k] += np.bincount(self.trusts[k], minlength=_CONFIDENCES)
-            self.right[k] += np.bincount(self.trusts[k][hit], minlength=_CONFIDENCES)
-            self.guess[k][self.places[k]] = ids
-            self.trust[k][self.places[k]] = np.where(hit, np.minimum(self.trusts[k] + 1, _CONFIDENCES - 1), 0)
+            hit, trust = self.guesses[k] == ids, self.trusts[k]
+            self.outcomes[k] += np.bincount(trust + (hit << 3), minlength=2 * _CONFIDENCES).reshape(2, _CONFIDENCES)
+            self.tables[k][self.places[k]] = np.where(hit, self.entries[k] + (trust < _CONFIDENCES - 1), ids << 3)
         self.before, self.last = self.last, ids
         self.pending.append(ids)
-        if len(self.pending) == 8:
+        self.steps += 1
+        # Shares of single ids change less and less, so they are worked out at growing distances.
+        if len(self.pending) >= max(4, self.steps // 8):
             self.counts += np.bincount(np.concatenate(self.pending), minlength=len(self.counts))
             self.pending = []
             self._spread()
 
     def slots(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's part of the range."""
-        by_two, by_one = ids == self.guesses[1], ids == self.guesses[0]
-        by_two &= self.two > 0
-        by_one &= (self.one > 0) & ~by_two
-        used = self.one + self.two
-        width = self.sizes[ids]
-        start = (used << _ORDER0_BITS) + (self.ends[ids] - width) * (256 - used)
-        start = np.where(by_two, 0, np.where(by_one, self.two << _ORDER0_BITS, start))
-        width = np.where(by_two, self.two << _ORDER0_BITS, np.where(by_one, self.one << _ORDER0_BITS, width * (256 - used)))
-        return start.astype(np.uint64), width.astype(np.uint64)
+        by_two = (ids == self.guesses[1]) & (self.two > 0)
+        by_one = (ids == self.guesses[0]) & (self.one > 0) & ~by_two
+        rest = 256 - self.used
+        start = (self.used << _ORDER0_BITS) + self.starts.take(ids) * rest
+        width = self.sizes.take(ids) * rest
+        for which, begin, share in ((by_two, None, self.two), (by_one, self.two, self.one)):
+            at = np.flatnonzero(which)
+            start[at] = 0 if begin is None else begin[at] << _ORDER0_BITS
+            width[at] = share[at] << _ORDER0_BITS
+        return start.view(np.uint64), width.view(np.uint64)
 
     def ids_at(self, points: np.ndarray) -> np.ndarray:
         """The ids in whose parts of the range the points lie."""
-        unit, used = points >> _ORDER0_BITS, self.one + self.two
-        rest = np.maximum(points - (used << _ORDER0_BITS), 0) // (256 - used)
-        found = np.minimum(np.searchsorted(self.ends, rest, side="right"), len(self.ends) - 1)
-        return np.where(unit < self.two, self.guesses[1], np.where(unit < used, self.guesses[0], found))
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+        unit = points >> _ORDER0_BITS
+        # Exact: quotients of numbers this small are further from the next integer than rounding reaches.
+        rest = (np.maximum(points - (self.used << _ORDER0_BITS), 0) / (256 - self.used)).astype(np.int64)
+        found = self.owners.take(rest, mode="clip")
+        return np.where(unit < self.two, self.guesses[1], np.where(unit < self.used, self.guesses[0], found))
 
 
 def _lanes(n: int) -> tuple[int, int]:
@@ -119,7 +134,7 @@ def _unsettled(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def compress(ids: np.ndarray, vocabulary: int) -> bytes:
     """One block: lengths of the lanes' outputs, then the outputs, in 16-bit words."""
     lanes, steps = _lanes(len(ids))
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.int32)
     grid[:len(ids)] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = MixedModel(vocabulary, lanes)
@@ -159,7 +174,7 @@ def decompress(data: bytes, n: int, vocabulary: int) -> np.ndarray:
     for _ in range(4):
         code = code << np.uint64(16) | words[at]
         at += 1
-    grid = np.empty((steps, lanes), np.int64)
+    grid = np.empty((steps, lanes), np.int32)
     for row in grid:
         model.predict()
         unit = span >> np.uint64(_TOTAL_BITS)
@@ -184,7 +199,9 @@ def decompress(data: bytes, n: int, vocabulary: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with the tokenizers library, each different word once while it is remembered.
 
-    For vocabularies whose tokens never cross white space, such as those with word-end marks.
+    For lower-casing vocabularies whose tokens never cross white space, such as those with word-end
+    marks. Words of Latin letters, digits and plain signs are cut into pieces here and go straight to
+    the library's merges; all others take its whole way.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -192,18 +209,45 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.size = self.tokenizer.get_vocab_size()
+        self.merge = self.tokenizer.model.tokenize
+        letters = byte_letters()
+        self.byte_letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
         self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _merged(self, piece: str) -> bytes:
+        tokens = self.merge(piece if piece.isascii() else piece.translate(self.byte_letters))
+        return array("I", [t.id for t in tokens]).tobytes()
+
+    def _learn(self, fresh: list[bytes]) -> None:
+        pieces, words, plain, find = self.pieces, self.words, PLAIN_WORD.fullmatch, PIECE.findall
+        others = []
+        for raw in fresh:
+            word = raw.decode("utf-8", "replace")
+            if not plain(word):
+                others.append((raw, word))
+                continue
+            ids = b""
+            for piece in find(word.lower()):
+                known = pieces.get(piece)
+                if known is None:
+                    known = pieces[piece] = self._merged(piece)
+                ids += known
+            words[raw] = ids
+        for i in range(0, len(others), 10_000):
+            some = others[i:i + 10_000]
+            found = self.tokenizer.encode_batch_fast([w for _, w in some], add_special_tokens=False)
+            words.update((raw, array("I", e.ids).tobytes()) for (raw, _), e in zip(some, found))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-        fresh = list({w for words in split for w in words if w not in self.words})
+        fresh = set().union(*split).difference(self.words)
         if len(self.words) + len(fresh) > REMEMBERED_WORDS:
             self.words.clear()
-            fresh = list({w for words in split for w in words})
-        for i in range(0, len(fresh), 10_000):
-            some = fresh[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            self.words.update(zip(some, (array("I", e.ids).tobytes() for e in found)))
+            fresh = set().union(*split)
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.clear()
+        self._learn(list(fresh))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
 
 
