@@ -1,5 +1,6 @@
 """Source mixing, personal data and chat formatting on small made-up rows."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -101,6 +102,52 @@ def test_numbers_side_by_side_are_found(spark):
                     1: [("card", "4539148803436467"), ("card", "4111111111111111")], 2: [("card", "4539148803436467")]}
 
 
+def stretches(text, least, most):
+    """Plain version: all stretches of digit groups in a text that is one run, with the text around them."""
+    groups = [m.span() for m in re.finditer("[0-9]+", text)]
+    for i, (start, _) in enumerate(groups):
+        digits = 0
+        for a, end in groups[i:]:
+            digits += end - a
+            if digits > most:
+                break
+            if digits >= least:
+                first = start - (text[start - 1:start] in ("(", "+") and start > 0)
+                yield first, end, text[first:end], text[:first][-pii.CONTEXT_CHARS:], text[end:][:pii.CONTEXT_CHARS]
+
+
+def test_long_tables_of_numbers_are_searched_whole(spark):
+    rng = random.Random(4)
+    run = lambda n: "+" + " ".join(rng.choice(["", "(", "("]) + str(rng.randrange(10 ** rng.randint(1, 9))) for _ in range(n))
+    texts = [run(n) for n in (2, 40, 63, 64, 65, 128, 129, 700)]
+    found = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").select("doc_id", pii.loose_spans(F.col("text")).alias("loose"))
+    for row in found.collect():
+        got = {(s.start, s.end, s.span, s.before, s.after) for s in row.loose if pii.KINDS[s.kind] == "phone"}
+        assert got == set(stretches(texts[row.doc_id], *pii.LOOSE_DIGITS["phone"]))
+
+
+def test_spans_apart_from_others(spark):
+    rng = random.Random(5)
+    some = lambda n: [(a, a + rng.randint(1, 9)) for a in (rng.randrange(4000) for _ in range(n))]
+    rows = [(i, some(n), some(m)) for i, (n, m) in enumerate([(0, 5), (5, 0), (30, 300), (600, 40), (900, 700)])]
+    span = "array<struct<start: int, end: int>>"
+    docs = spark.createDataFrame(rows, f"doc_id int, found {span}, taken {span}")
+    for row in docs.select("doc_id", pii.apart(F.col("found"), F.col("taken")).alias("free")).collect():
+        _, found, taken = rows[row.doc_id]
+        assert sorted(map(tuple, row.free)) == sorted(f for f in found if not any(a < f[1] and f[0] < b for a, b in taken))
+
+
+def test_most_looser_forms_are_found(spark):
+    # Invented numbers and addresses in invented sentences.
+    strict = [t for i in range(300) for t in (f"please call +1 ({200 + i}) 555-{1000 + i} today", f"write to user{i}@mail{i % 9}.example.com soon",
+                                              f"order {10 ** 14 + i * 7919} of 2024-01-{i % 28 + 10} today")]
+    loose = [t for i in range(50) for t in (f"({300 + i}) 555-{3000 + i}", f"{400 + i}-555-{4000 + i}", f"guest{i} (at) mail{i % 9}.example.com")]
+    rows = [f"please call {t} today" if t[-1].isdigit() else f"write to {t} soon" for t in loose] + strict
+    found = pii.spans(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).filter(F.col("doc_id") < len(loose)).collect()
+    caught = sum(loose[r.doc_id] in [s.span for s in r.more] for r in found)
+    assert caught >= 0.9 * len(loose)
+
+
 def test_events_fold_to_final_messages(spark):
     # A made-up log: a streamed answer is edited, another one regenerated.
     events = spark.createDataFrame([
