@@ -4,7 +4,8 @@ Checks are ordered; a row's status is the name of the first check it fails, or `
 Exact repeats are found by aggregating identical rows into one row with a count (a hash
 aggregate whose map-side step already merges the copies held by each task) and generating the
 copies back: the first copy keeps its status, later copies become ``duplicate`` unless they
-fail a check. Groups with more than ``COPY_CHUNK`` copies are cut into chunks that are spread
+fail a check. Rows are dealt out before that, so that the task that reads a large file does not hold
+all its rows; copies of one row go to up to ``SPREAD`` tasks. Groups with more than ``COPY_CHUNK`` copies are cut into chunks that are spread
 over tasks, so a row repeated millions of times does not load a single task.
 """
 
@@ -29,6 +30,7 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
 
 
 COPY_CHUNK = 1_000_000
+SPREAD = 16
 
 
 def tag_rows(df: DataFrame, checks: Sequence[tuple[str, Column]], status: str = "status",
@@ -38,7 +40,9 @@ def tag_rows(df: DataFrame, checks: Sequence[tuple[str, Column]], status: str =
     if not flag_duplicates:
         return df.withColumn(status, F.coalesce(failure, F.lit(OK)))
     cols = df.columns
-    groups = (df.withColumn("_fail", failure).groupBy(*cols, "_fail")
+    dealt = (df.withColumn("_deal", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)))
+             .repartition(*cols, "_deal").drop("_deal"))
+    groups = (dealt.withColumn("_fail", failure).groupBy(*cols, "_fail")
               .agg(F.count(F.lit(1)).alias("_n")))
     small = (groups.filter(F.col("_n") <= copy_chunk)
              .withColumn("_lo", F.lit(1).cast("long")).withColumn("_hi", F.col("_n")))

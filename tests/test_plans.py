@@ -1,6 +1,9 @@
 """Physical plans: pruned and filtered scans, broadcast lookups, bounded top-k, no Python rows."""
 
+from pyspark.sql import functions as F
+
 from corvid.jobs import people, ratings, spending, text, weather
+from corvid.operators.validation import tag_rows
 
 
 def plan_of(df):
@@ -35,3 +38,15 @@ def test_jobs_stay_in_the_jvm(spark, sf001):
 def test_partial_aggregation(spark, sf001):
     p = plan_of(text.top_words(spark, sf001, n=10))
     assert p.count("HashAggregate") >= 2
+
+
+def first_exchange(df):
+    """The lowest exchange of a plan, with what runs before it."""
+    return plan_of(df).split("Exchange hashpartitioning")[-1]
+
+
+def test_copies_are_counted_after_dealing_rows(spark):
+    rows = spark.range(10).selectExpr("id", "id % 2 as x")
+    tagged = tag_rows(rows, [("odd", F.col("x") == 1)], copy_chunk=3)
+    assert "Aggregate" not in first_exchange(tagged)
+    assert sorted((r.id, r.status) for r in tagged.collect()) == [(i, "odd" if i % 2 else "ok") for i in range(10)]
