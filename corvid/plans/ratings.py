@@ -185,10 +185,11 @@ def rating_history(ratings: DataFrame) -> DataFrame:
     """Periods during which each user's rating of a movie was in force.
 
     Of valid ratings at the same time the highest counts. Neighbours in time with the same rating form
-    one period, which ends when the next one begins; the last one is open.
+    one period, which ends when the next one begins; the last one is open. Rows are dealt out by user and
+    movie first, so that the task that reads a large file need not hold a total for every row of it.
     """
     by_time = Window.partitionBy(*KEYS).orderBy("timestamp")
-    ordered = ratings.filter(is_valid()).groupBy(*KEYS, "timestamp").agg(F.max("rating").alias("rating"))
+    ordered = ratings.filter(is_valid()).repartition(*KEYS).groupBy(*KEYS, "timestamp").agg(F.max("rating").alias("rating"))
     begins = ordered.withColumn("_before", F.lag("rating").over(by_time)).filter("_before is null or _before <> rating")
     return begins.select(*KEYS, "rating", epoch_to_ntz(F.col("timestamp")).alias("valid_from"),
                          epoch_to_ntz(F.lead("timestamp").over(by_time)).alias("valid_to"))

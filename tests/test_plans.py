@@ -45,6 +45,10 @@ def first_exchange(df):
     return plan_of(df).split("Exchange hashpartitioning")[-1]
 
 
+def test_rating_history_deals_rows_before_adding_up(spark, sf001):
+    assert "Aggregate" not in first_exchange(ratings.rating_history(spark, sf001))
+
+
 def test_copies_are_counted_after_dealing_rows(spark):
     rows = spark.range(10).selectExpr("id", "id % 2 as x")
     tagged = tag_rows(rows, [("odd", F.col("x") == 1)], copy_chunk=3)
