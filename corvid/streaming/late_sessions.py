@@ -1,11 +1,12 @@
 """Sessions that a late row joins together, kept up to date from a stream.
 
-A user's events are dealt to days, and state is kept per user and day, so that a very active user's
-history is spread over tasks and a batch only touches the days it has rows for. Events near midnight are
+Events are dealt to days and users to ``USER_GROUPS`` groups. State is kept per group and day, so that a
+very active user's history is spread over tasks, a batch only touches the days it has rows for, and the
+many users with a play or two a day share one call. Events near midnight are
 also shown to the day beyond it, where they connect sessions but are not counted. State holds the time
 and arrival number of each event, so the result is the same however the stream is cut into batches.
 
-Each batch writes the sessions of every day it changed, which replace the day's former ones: where a late
+Each batch writes the sessions of every user and day it changed, which replace the day's former ones: where a late
 row has joined two sessions, one stands in their place. Sessions that reach over midnight are put together
 when the result is read.
 """
@@ -25,6 +26,7 @@ DAY = 86_400 * 1_000_000
 #: Sessions of one user and day, as lists with an entry for each session; times are in microseconds.
 PIECES = "first array<long>, last array<long>, n_rows array<long>, n_bridges array<long>"
 KEYS = ["user_id", "day"]
+USER_GROUPS = 64
 
 
 def bridges(times: np.ndarray, arrivals: np.ndarray, gap: int = GAP) -> np.ndarray:
@@ -34,9 +36,10 @@ def bridges(times: np.ndarray, arrivals: np.ndarray, gap: int = GAP) -> np.ndarr
     more apart.
     """
     found = np.zeros(len(times), bool)
+    times, arrivals = times.tolist(), arrivals.tolist()
     before: list[int] = []  # the positions to the left that arrived before everything between
-    left = np.full(len(times), -1)
-    for i, arrived in enumerate(arrivals.tolist()):
+    left = [-1] * len(times)
+    for i, arrived in enumerate(arrivals):
         while before and arrivals[before[-1]] > arrived:
             late = before.pop()
             if left[late] >= 0:
@@ -48,18 +51,25 @@ def bridges(times: np.ndarray, arrivals: np.ndarray, gap: int = GAP) -> np.ndarr
 
 
 def day_sessions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's events of one user and day to the state, and return the day's sessions."""
-    new = [frame[["time", "arrival_no"]].to_numpy(np.int64) for frame in frames]
-    events = np.concatenate([np.frombuffer(state.get[0], np.int64).reshape(-1, 2), *new] if state.exists else new)
+    """Add a batch's events of one group of users and day to the state, and return the day's sessions of users with new events."""
+    new = np.concatenate([frame[["user_id", "time", "arrival_no"]].to_numpy(np.int64) for frame in frames])
+    events = np.concatenate([np.frombuffer(state.get[0], np.int64).reshape(-1, 3), new]) if state.exists else new
     state.update((events.tobytes(),))
-    events = events[np.lexsort((events[:, 1], events[:, 0]))]
-    times, start = events[:, 0], key[1] * DAY
+    events = events[np.isin(events[:, 0], new[:, 0])]
+    users, times, arrivals = events[np.lexsort((events[:, 2], events[:, 1], events[:, 0]))].T
+    start = key[1] * DAY
     own = (times >= start) & (times < start + DAY)
-    firsts = np.flatnonzero(np.diff(times, prepend=times[0] - GAP) >= GAP)
-    sums = lambda flags: np.add.reduceat(flags.astype(np.int64), firsts).tolist()
+    other_user = np.diff(users, prepend=users[0]) != 0
+    # Users are set two days apart, so that no session reaches from one to the next.
+    apart = times - start + np.cumsum(other_user) * 2 * DAY
+    firsts = np.flatnonzero(np.diff(apart, prepend=apart[0] - GAP) >= GAP)
     lasts = np.append(firsts[1:], len(times)) - 1
-    yield pd.DataFrame({"user_id": [key[0]], "day": [key[1]], "first": [times[firsts].tolist()], "last": [times[lasts].tolist()],
-                        "n_rows": [sums(own)], "n_bridges": [sums(own & bridges(times, events[:, 1]))]})
+    sums = lambda flags: np.add.reduceat(flags.astype(np.int64), firsts)
+    ends = np.flatnonzero(np.diff(users[firsts])) + 1
+    lists = lambda values: [part.tolist() for part in np.split(values, ends)]
+    ids = users[firsts][np.append(0, ends)]
+    yield pd.DataFrame({"user_id": ids, "day": key[1], "first": lists(times[firsts]), "last": lists(times[lasts]),
+                        "n_rows": lists(sums(own)), "n_bridges": lists(sums(own & bridges(apart, arrivals)))})
 
 
 def daily_sessions(plays: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def daily_sessions(plays: DataFrame) -> DataFrame:
     days = F.array_distinct(F.transform(F.array(F.lit(0), F.lit(-GAP + 1), F.lit(GAP - 1)), lambda off: F.floor((F.col("time") + off) / DAY)))
     events = (plays.filter("started_at is not null").select("user_id", "arrival_no", time.alias("time"))
               .select("user_id", "arrival_no", "time", F.explode(days).alias("day")))
-    return events.groupBy(*KEYS).applyInPandasWithState(
+    return events.withColumn("users", F.pmod(F.hash("user_id"), F.lit(USER_GROUPS))).groupBy("users", "day").applyInPandasWithState(
         day_sessions, f"user_id long, day long, {PIECES}", "events binary", "update", GroupStateTimeout.NoTimeout)
 
 

@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from corvid.jobs import ratings, spending, text
 from corvid.streaming import jobs as streams
 from corvid.streaming.jobs import StreamFolders
+from corvid.streaming.late_sessions import day_sessions
 from corvid.streaming.sql import LATE_USER_SESSIONS_SQL
 from tests.helpers import assert_same, rows_of_spark, sort_key
 
@@ -120,3 +122,20 @@ def test_late_session_over_midnight(spark, tmp_path):
     found = streams.stream_user_sessions_late(spark, str(tmp_path), folders, max_files_per_trigger=1)
     assert_same(found, str(tmp_path), LATE_USER_SESSIONS_SQL)
     assert sorted((r.n_rows, r.n_bridges) for r in found.collect()) == [(4, 1), (7, 2)]
+
+
+def test_users_share_a_call():
+    """One call takes the plays of several users, keeps them apart, and returns only those with new plays."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    minute, state = 60_000_000, State()
+    plays = lambda rows: iter([pd.DataFrame([(u, m * minute, n) for u, m, n in rows], columns=["user_id", "time", "arrival_no"])])
+    call = lambda rows: pd.concat(day_sessions((5, 0), plays(rows), state)).set_index("user_id")
+    first = call([(1, 10, 0), (2, 20, 1), (1, 50, 2)])
+    assert first.n_rows.to_dict() == {1: [1, 1], 2: [1]}
+    second = call([(1, 30, 3)])
+    assert second.n_rows.to_dict() == {1: [3]} and second.n_bridges.to_dict() == {1: [1]}
