@@ -11,13 +11,13 @@ from math import pi
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions import weather as w
 from corvid.operators.joins import broadcast_if_small
 from corvid.plans.weather import daily_maxima
-from corvid.session import checkpoint_root
+from corvid.session import stored
 
 FEATURES = ["below_usual", "last_change", "season_sin", "season_cos"]
 #: Keeps coefficients small where few days were learned from, so that the forecast stays near the day before.
@@ -26,9 +26,10 @@ LEAST_DAYS = 30
 
 
 def _consecutive(days: DataFrame) -> DataFrame:
-    """Each day with the maximum of the day before, and of the one before that where there is one."""
-    ago = lambda n, name: days.select("station_id", F.date_add("day", n).alias("day"), F.col("celsius").alias(name))
-    return days.join(ago(1, "previous"), ["station_id", "day"]).join(ago(2, "earlier"), ["station_id", "day"], "left")
+    """Each day with the maxima of the day before and of the one before that, null where there is none."""
+    by_day = Window.partitionBy("station_id").orderBy(F.unix_date("day"))
+    ago = lambda n: F.max("celsius").over(by_day.rangeBetween(-n, -n))
+    return days.select("*", ago(1).alias("previous"), ago(2).alias("earlier"))
 
 
 def next_day_forecast(readings: DataFrame, split_date: str = "2008-01-01") -> DataFrame:
@@ -38,12 +39,12 @@ def next_day_forecast(readings: DataFrame, split_date: str = "2008-01-01") -> Da
     forecast from the day before and the season alone; with under ``LEAST_DAYS`` days to learn from, the
     forecast is the day before.
     """
-    checkpoint_root(readings.sparkSession)
-    days = daily_maxima(readings).select("station_id", "day", w.celsius(F.col("tenths")).alias("celsius")).checkpoint()
+    days = stored(_consecutive(daily_maxima(readings).select(
+        "station_id", "day", w.celsius(F.col("tenths")).alias("celsius"))), "daily-maxima")
     split = F.lit(split_date).cast("date")
     usual = (days.filter(F.col("day") < split).groupBy("station_id", F.month("day").alias("month")).agg(F.avg("celsius").alias("usual")))
     angle = F.dayofyear("day") * (2 * pi / 365.25)
-    rows = (_consecutive(days).withColumn("month", F.month("day")).join(broadcast_if_small(usual), ["station_id", "month"], "left")
+    rows = (days.filter("previous is not null").withColumn("month", F.month("day")).join(broadcast_if_small(usual), ["station_id", "month"], "left")
             .select("station_id", "day", "celsius", "previous", (F.col("celsius") - F.col("previous")).alias("change"),
                     F.coalesce(F.col("usual") - F.col("previous"), F.lit(0.0)).alias("below_usual"),
                     F.coalesce(F.col("previous") - F.col("earlier"), F.lit(0.0)).alias("last_change"),

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from corvid.jobs.weather import next_day_temperature_forecast
-from corvid.plans.forecast import next_day_forecast
+from corvid.plans.forecast import _consecutive, next_day_forecast
 from corvid.tables import read_table
 from tests.helpers import rows_of_spark
 
@@ -41,3 +41,11 @@ def test_few_or_no_days(spark):
     found = [(str(r.date), r.actual_c, r.forecast_c) for r in next_day_forecast(readings).orderBy("date").collect()]
     assert found == [("2008-02-28", 1.0, 0.0), ("2008-02-29", 2.0, 1.0), ("2008-03-01", 3.0, 2.0)]
     assert next_day_forecast(readings.limit(0)).count() == 0
+
+
+def test_days_before_need_no_join(spark):
+    rows = [("a", date(2007, 1, d), float(d)) for d in (1, 2, 3, 5, 6)] + [("b", date(2007, 1, 4), 9.0)]
+    days = _consecutive(spark.createDataFrame(rows, "station_id string, day date, celsius double"))
+    assert "Join" not in days._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.station_id, r.day.day, r.previous, r.earlier) for r in days.collect()) == [
+        ("a", 1, None, None), ("a", 2, 1.0, None), ("a", 3, 2.0, 1.0), ("a", 5, None, 3.0), ("a", 6, 5.0, None), ("b", 4, None, None)]
