@@ -47,8 +47,6 @@ LOOSE_DIGITS = {"email": (0, 1 << 30), "ip": (4, 12), "card": (13, 19), "phone":
 CONTEXT_CHARS = 24
 FEATURES = ["kind", "chars", "digits", "groups", "longest_group", "first_group", "last_group", "brackets", "plus", "dots", "dashes", "blanks",
             "glued_before", "glued_after", "digits_before", "digits_after", "quote_before", "luhn"]
-#: Rows used to fit the trees, and as many again to set the thresholds.
-MAX_TRAINING_ROWS = 20_000
 #: Long arrays and runs of numbers are worked on in blocks, which keeps the work in proportion to their length.
 BLOCK, PIECE_GROUPS = 256, 64
 TREES, DEPTH = 12, 4
@@ -269,8 +267,7 @@ def examples(texts: DataFrame) -> DataFrame:
     labelled = found.select(F.explode(F.concat(
         F.flatten(F.transform(F.flatten(F.transform("strict", rewritten)), with_neighbour)),
         F.flatten(F.transform(apart(F.col("loose"), F.concat("strict", doubtful)), left_beside)))).alias("e"))
-    order = F.xxhash64("e.span")
-    return labelled.select(features(F.col("e.span")).alias("x"), F.col("e.label").alias("label"), F.pmod(order, F.lit(2)).alias("part"), order.alias("draw"))
+    return labelled.select(features(F.col("e.span")).alias("x"), F.col("e.label").alias("label"), F.pmod(F.xxhash64("e.span"), F.lit(2)).alias("part"))
 
 
 def tree_expression(node, x: Column) -> Column:
@@ -283,21 +280,24 @@ def tree_expression(node, x: Column) -> Column:
 
 
 class SpanJudge:
-    """Boosted trees and a threshold per kind; without examples of both labels nothing is selected."""
+    """Boosted trees and a threshold per kind; without examples of both labels nothing is selected.
 
-    def __init__(self, texts: DataFrame, max_rows: int = MAX_TRAINING_ROWS):
-        drawn = examples(texts).orderBy("draw").limit(2 * max_rows).checkpoint()
+    All examples of the texts count. Those described by the same numbers are one row, weighted by how many they are.
+    """
+
+    def __init__(self, texts: DataFrame):
+        every = examples(texts).groupBy("x", "label", "part").agg(F.count(F.lit(1)).alias("n")).checkpoint()
         self.model: GBTClassificationModel | None = None
         self.thresholds: dict[int, float] = {}
-        fit = drawn.filter("part = 0")
+        fit = every.filter("part = 0")
         if fit.select("label").distinct().count() < 2:
             return
-        wide = fit.select("label", *(F.get("x", F.lit(i)).alias(n) for i, n in enumerate(FEATURES)))
+        wide = fit.select("label", F.col("n").cast("double").alias("weight"), *(F.get("x", F.lit(i)).alias(n) for i, n in enumerate(FEATURES)))
         rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(wide)
-        self.model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(rows)
-        held = drawn.filter("part = 1").select(F.get("x", F.lit(0)).cast("int").alias("kind"), "label", self.score(F.col("x")).alias("score"))
-        limits = held.groupBy("kind").agg(F.percentile(F.when(F.col("label") == 0, F.col("score")), 1 - FALSE_ALARMS).alias("limit"),
-                                          F.percentile(F.when(F.col("label") == 1, F.col("score")), MISSED).alias("least"))
+        self.model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(rows)
+        held = every.filter("part = 1").select(F.get("x", F.lit(0)).cast("int").alias("kind"), "label", "n", self.score(F.col("x")).alias("score"))
+        limits = held.groupBy("kind").agg(F.percentile(F.when(F.col("label") == 0, F.col("score")), 1 - FALSE_ALARMS, F.col("n")).alias("limit"),
+                                          F.percentile(F.when(F.col("label") == 1, F.col("score")), MISSED, F.col("n")).alias("least"))
         # Scores are sums over few leaves, so many are equal; those at the least score pass too.
         self.thresholds = {r.kind: max(0.0, min(r.limit or 0.0, r.least - 1e-9)) for r in limits.collect() if r.least is not None}
 
@@ -326,14 +326,14 @@ def outermost(found: Column) -> Column:
     return let(F.transform(by_place, lambda s: s.own), of)
 
 
-def spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+def spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text, strict, more)``: valid spans, and those the trees add where no valid one lies.
 
     A null text is empty and has no spans. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
-    judge = SpanJudge(rows, max_rows)
+    judge = SpanJudge(rows)
     found = rows.select("doc_id", "text", strict_spans(F.col("text")).alias("strict"), loose_spans(F.col("text")).alias("loose"))
     return found.select("doc_id", "text", "strict", outermost(F.filter(apart(F.col("loose"), F.col("strict")), judge.selects)).alias("more"))
 

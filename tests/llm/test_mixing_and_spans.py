@@ -148,6 +148,21 @@ def test_most_looser_forms_are_found(spark):
     assert caught >= 0.9 * len(loose)
 
 
+def test_trees_learn_from_all_examples(spark, monkeypatch):
+    # Made-up addresses and numbers, each many times over.
+    texts = spark.createDataFrame([(f"write to user{i % 9}@mail.example or see part {i % 7}55-{i % 5}123 of the list",) for i in range(400)], "text string")
+    learned = []
+
+    def fit(_, rows):
+        learned.append(rows.agg(F.sum("weight")).first()[0])
+        raise InterruptedError
+
+    monkeypatch.setattr(pii.GBTClassifier, "fit", fit)
+    with pytest.raises(InterruptedError):
+        pii.SpanJudge(texts)
+    assert learned == [pii.examples(texts).filter("part = 0").count()]
+
+
 def test_events_fold_to_final_messages(spark):
     # A made-up log: a streamed answer is edited, another one regenerated.
     events = spark.createDataFrame([
