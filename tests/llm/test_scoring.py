@@ -138,6 +138,61 @@ def test_small_varieties_have_word_counts_of_their_own(spark):
     assert apart.base_score == pytest.approx(together.base_score)
 
 
+def chance_by_contexts(word, variety, counts):
+    """Log10 probability of a word by escapes from context to context, worked out byte by byte."""
+    result = 0.0
+    whole = word + ppm.EDGE
+    for d in range(len(whole)):
+        past = ppm.EDGE * 3 + whole[:d]
+        levels = [(k, lambda v, padded, i, k=k: padded[i:i + 3][3 - k:] == past[len(past) - k:]) for k in range(4)]
+        seen = [Counter() for _ in range(6)]
+        for (other, v), n in counts.items():
+            padded = ppm.EDGE * 3 + other + ppm.EDGE
+            for i in range(len(other) + 1):
+                for k, fits in levels:
+                    if fits(v, padded, i):
+                        seen[k][padded[i + 3]] += n
+            if d < ppm.REACH and (other + ppm.EDGE)[:d] == whole[:d] and d <= len(other):
+                seen[4][(other + ppm.EDGE)[d]] += n
+                if v == variety:
+                    seen[5][(other + ppm.EDGE)[d]] += n
+        chances = [1 / 256] * 256
+        for level in seen:
+            level = +level
+            if level:
+                total, rest = sum(level.values()) + len(level), 1 - sum(chances[b] for b in level)
+                chances = [level[b] / total if b in level else len(level) / total * chances[b] / rest for b in range(256)]
+        result += math.log10(chances[whole[d]])
+    return result
+
+
+@pytest.mark.parametrize("task_bytes", [1 << 25, 60])
+def test_every_word_is_scored_through_its_contexts(spark, monkeypatch, task_bytes):
+    # The second size cuts the words into many ranges, whose borders lie within words that begin alike.
+    monkeypatch.setattr(ppm, "TASK_BYTES", task_bytes)
+    texts = [("the then them they there theme the the", 1, False), ("thermal thesis other others mother", 1, False),
+             ("les lettres theme themes le la the", 2, False), ("them lesson thex zebra " + "ab" * 30, 2, True),
+             ("ab" * 30 + " " + "ab" * 20 + "c abba é éé", 2, False)]
+    docs = spark.createDataFrame(texts, "text string, variety short, held_out boolean")
+    size = sum(len(t) for t, _, _ in texts)
+    words = (ppm.word_counts(docs).repartitionByRange(1 + size // task_bytes, "word").withColumn("part", F.spark_partition_id())
+             .filter(F.col("variety") != ppm.SPACING).cache())
+    assert words.select("part").distinct().count() > 1 or task_bytes > 60
+    counts, every = Counter(), set()
+    for text, variety, held_out in texts:
+        for word in text.encode().split():
+            every.add((word, variety))
+            counts[word, variety] += not held_out
+    got = {r.key: r for r in ppm.word_scores(words).collect()}
+    assert len(got) == len(every)
+    for word, variety in every:
+        row = got[int(ppm.in_variety(np.array([variety]), ppm.hashes_of([word]))[0])]
+        assert row.score == pytest.approx(chance_by_contexts(word, variety, counts), rel=1e-4), word
+        assert (row.n, row.total) == (counts[word, variety], counts[word, 1] + counts[word, 2])
+    assert sum(r.leads for r in got.values()) == len({w for (w, _), n in counts.items() if n})
+    words.unpersist()
+
+
 def test_nothing_to_learn_from(spark):
     _, docs = corpus(spark, 0)
     assert all(math.isfinite(r.score) for r in ppm.scored(docs, F.lit(True)).collect())
