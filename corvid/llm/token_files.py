@@ -14,6 +14,7 @@ three gets.
 
 from __future__ import annotations
 
+import codecs
 import re
 import zlib
 from array import array
@@ -22,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,10 +37,14 @@ from corvid.tables import read_table
 BLOCK_IDS = 1 << 20
 MAX_LANES = 4096
 END_ID = 2
-#: Words and pieces remembered by a worker before the memory starts anew; results do not depend on them.
-REMEMBERED_WORDS, REMEMBERED_PIECES = 500_000, 1_000_000
-#: The pieces of a plain word in lower case.
-PIECE = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: Texts encoded at a time.
+SLICE_BYTES = 8 << 20
+#: Pieces remembered by a worker before the memory starts anew; results do not depend on it.
+REMEMBERED_PIECES = 1_000_000
+#: The pieces of plain words in lower case, and the ends of their lines.
+PIECE = re.compile("[a-zß-öø-ÿ]+|[0-9]|\n|[^a-z0-9ß-öø-ÿ\n]+")
+#: Stands among ids for the end of a word.
+WORD_END = np.uint32(0xFFFFFFFF)
 
 _TOTAL_BITS, _ORDER0_BITS = 28, 20
 _LEAST_RANGE = np.uint64(1 << 40)
@@ -197,11 +203,11 @@ def decompress(data: bytes, n: int, vocabulary: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizers library, each different word once while it is remembered.
+    """Encodes columns of texts with the tokenizers library, each different word of a column once.
 
     For lower-casing vocabularies whose tokens never cross white space, such as those with word-end
-    marks. Words of Latin letters, digits and plain signs are cut into pieces here and go straight to
-    the library's merges; all others take its whole way.
+    marks. Words of Latin letters, digits and plain signs are cut into pieces here, and pieces not
+    remembered go straight to the library's merges; all other words take its whole way.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -211,44 +217,56 @@ class WordEncoder:
         self.size = self.tokenizer.get_vocab_size()
         self.merge = self.tokenizer.model.tokenize
         letters = byte_letters()
-        self.byte_letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
-        self.words: dict[bytes, bytes] = {}
+        letters[ord("\n")] = "\n"
+        self.letters = "".join(letters)
         self.pieces: dict[str, bytes] = {}
 
-    def _merged(self, piece: str) -> bytes:
-        tokens = self.merge(piece if piece.isascii() else piece.translate(self.byte_letters))
-        return array("I", [t.id for t in tokens]).tobytes()
-
-    def _learn(self, fresh: list[bytes]) -> None:
-        pieces, words, plain, find = self.pieces, self.words, PLAIN_WORD.fullmatch, PIECE.findall
-        others = []
-        for raw in fresh:
-            word = raw.decode("utf-8", "replace")
-            if not plain(word):
-                others.append((raw, word))
-                continue
-            ids = b""
-            for piece in find(word.lower()):
-                known = pieces.get(piece)
-                if known is None:
-                    known = pieces[piece] = self._merged(piece)
-                ids += known
-            words[raw] = ids
-        for i in range(0, len(others), 10_000):
-            some = others[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w for _, w in some], add_special_tokens=False)
-            words.update((raw, array("I", e.ids).tobytes()) for (raw, _), e in zip(some, found))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-        fresh = set().union(*split).difference(self.words)
-        if len(self.words) + len(fresh) > REMEMBERED_WORDS:
-            self.words.clear()
-            fresh = set().union(*split)
+    def _learn(self, fresh: list[str]) -> None:
+        merge = self.merge
+        as_letters = codecs.charmap_decode("\n".join(fresh).encode(), "strict", self.letters)[0]
+        for piece, text in zip(fresh, as_letters.split("\n")):
+            self.pieces[piece] = array("I", [t.id for t in merge(text)]).tobytes()
+
+    def _ids_of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different words in one array, and where those of each word start and how many they are."""
+        plain = pc.match_substring_regex(words, f"^(?:{PLAIN_WORD.pattern})?$")
+        # One line for each word, empty for those that are not plain.
+        lines = pc.if_else(plain, words, pa.scalar("", words.type))
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_py() + "\n"
+        pieces = PIECE.findall(text.lower())
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
-        self._learn(list(fresh))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
+        self.pieces["\n"] = WORD_END.tobytes()
+        self._learn(list(set(pieces).difference(self.pieces)))
+        ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.uint32)
+        ends = np.flatnonzero(ids == WORD_END)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        lengths = ends - starts
+
+        others = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
+        found, size = [ids], len(ids)
+        for i in range(0, len(others), 10_000):
+            some = others[i:i + 10_000]
+            raw = [w.decode("utf-8", "replace") for w in words.take(pa.array(some)).cast(pa.binary()).to_pylist()]
+            for k, e in zip(some, self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)):
+                found.append(np.array(e.ids, np.uint32))
+                starts[k], lengths[k] = size, len(e)
+                size += len(e)
+        return np.concatenate(found), starts, lengths
+
+    def encode(self, texts: pa.Array | list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        if isinstance(texts, list):
+            texts = pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids, starts, lengths = self._ids_of_words(words.dictionary)
+        which = words.indices.to_numpy()
+        lengths = lengths[which]
+        ends = np.cumsum(lengths)
+        flat = ids[np.arange(ends[-1]) + np.repeat(starts[which] - ends + lengths, lengths)]
+        last_words = np.cumsum(pc.list_value_length(split).to_numpy()) - 1
+        return np.split(flat, ends[last_words[:-1]])
 
 
 @lru_cache(maxsize=2)
@@ -256,6 +274,17 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def _slices(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows in slices whose texts have ``SLICE_BYTES`` at most, or of one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        after = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield batch.slice(first, after - first)
+        first = after
+
+
 def write_token_blocks(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID, id_col: str = "doc_id",
                        text_col: str = "text", block_ids: int = BLOCK_IDS) -> None:
     """Write the ids of all texts to ``path`` in ascending order of document id.
@@ -281,9 +310,8 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_json: str, end_id:
 
         for batch in batches:
             id_kind = batch.schema.types[0]
-            for i in range(0, batch.num_rows, 500):
-                some = batch.slice(i, 500)
-                for doc, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+            for some in _slices(batch, batch.column(1)):
+                for doc, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1))):
                     held.append((doc, np.append(ids, np.uint32(end_id))))
                     size += len(ids) + 1
                     if size >= block_ids:

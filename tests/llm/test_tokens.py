@@ -1,13 +1,17 @@
 """BPE and token files against the tokenizers library, and range-coder round trips."""
 
+import cProfile
+import pstats
 import random
 import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from corvid.llm import token_files
 from corvid.llm.bpe import BacktrackingBpe, encoded, round_trip, tokenizer_file
 from corvid.llm.token_files import WordEncoder, compress, decompress, read_token_blocks, write_token_blocks
 
@@ -54,6 +58,25 @@ def test_tables_of_ids(spark, library):
     assert round_trip(docs.limit(0), tokenizer_file()).count() == 0
 
 
+def test_new_words_of_known_pieces_cost_no_calls_of_their_own(library):
+    encoder = WordEncoder(tokenizer_file())
+    pieces = [a + b for a in "abcdefghij" for b in "aeiouäéßxz"]
+    encoder.encode([" ".join([*pieces, "-"])])
+    text = " ".join(f"{a}-{b}" for a in pieces for b in pieces)
+    with cProfile.Profile() as calls:
+        ids = encoder.encode([text])
+    assert ids[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert pstats.Stats(calls).total_calls < 1000
+
+
+def test_texts_are_sliced_by_size_in_order(monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_BYTES", 50)
+    texts = pa.array(["", "ab " * 30, "", "c" * 50, "d", "", "e" * 49, "f", ""])
+    batch = pa.record_batch([texts], names=["text"])
+    slices = [s.column(0).to_pylist() for s in token_files._slices(batch, texts)]
+    assert slices == [[""], ["ab " * 30], ["", "c" * 50], ["d", "", "e" * 49], ["f", ""]]
+
+
 @pytest.mark.parametrize("ids", [[5], [0] * 3000, list(range(700)) * 20, np.random.default_rng(1).integers(0, 1000, 9000)])
 def test_range_coder_round_trip(ids):
     ids = np.array(ids)
